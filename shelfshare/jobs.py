@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshare.plans import metrics, reports, views
+from shelfshare.operators import integrity
+from shelfshare.plans import merges, metrics, reports, views
+from shelfshare.sources.store import run_dir, write_table
 from shelfshare.sources.tables import Tables
 
 
@@ -138,3 +140,35 @@ def points_leaderboard(spark: SparkSession, path: str) -> DataFrame:
 
 def lost_reservations(spark: SparkSession, path: str) -> DataFrame:
     return reports.lost_reservations(_db(spark, path))
+
+
+# Integrity checks
+
+
+def domain_violations(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.domain_violations(_db(spark, path))
+
+
+def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.duplicate_keys(_db(spark, path))
+
+
+def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.orphan_references(_db(spark, path))
+
+
+def email_collisions(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.email_collisions(_db(spark, path))
+
+
+# Merges that write a table
+
+
+def ledger_latest_state(spark: SparkSession, path: str) -> DataFrame:
+    merged = merges.ledger_latest_state(_db(spark, path))
+    return write_table(merged, run_dir(spark, "ledger_latest_state", path) + "/books_on_stock.parquet", ("id",))
+
+
+def wishlist_upsert(spark: SparkSession, path: str) -> DataFrame:
+    merged = merges.wishlist_upsert(_db(spark, path))
+    return write_table(merged, run_dir(spark, "wishlist_upsert", path) + "/users_wishlists.parquet", ("id_users", "id_books"))

@@ -28,7 +28,8 @@ def latest_per_key(
     """
     rows = df.distinct()
     w = Window.partitionBy(*key).orderBy(*order)
+    if not drop_ties:
+        return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     ranked = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
-    if drop_ties:
-        ranked = ranked.withColumn("_ties", F.count(F.lit(1)).over(Window.partitionBy(*key))).where(F.col("_ties") == 1).drop("_ties")
-    return ranked.drop("_rank")
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return ranked.withColumn("_ties", ties).where(F.col("_ties") == 1).drop("_rank", "_ties")

@@ -10,7 +10,8 @@ import os
 import pytest
 
 from shelfshare import jobs
-from shelfshare.plans import metrics, reports, views
+from shelfshare.operators import integrity
+from shelfshare.plans import merges, metrics, reports, views
 
 from .compare import assert_same, duck_rows
 from .conftest import data_dir
@@ -44,6 +45,12 @@ CASES = [
     (jobs.top_donors, reports.TOP_DONORS_SQL),
     (jobs.points_leaderboard, reports.POINTS_LEADERBOARD_SQL),
     (jobs.lost_reservations, reports.LOST_RESERVATIONS_SQL),
+    (jobs.domain_violations, integrity.DOMAIN_VIOLATIONS_SQL),
+    (jobs.duplicate_keys, integrity.DUPLICATE_KEYS_SQL),
+    (jobs.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
+    (jobs.email_collisions, integrity.EMAIL_COLLISIONS_SQL),
+    (jobs.ledger_latest_state, merges.LEDGER_LATEST_STATE_SQL),
+    (jobs.wishlist_upsert, merges.WISHLIST_UPSERT_SQL),
 ]
 
 
