@@ -28,6 +28,13 @@ AS_WRITTEN_SCORES: tuple[tuple[str, int], ...] = (("Awful", 0), ("Bad", 1), ("No
 AS_WRITTEN_OTHER = 4
 
 
+def ntz(t: dt.datetime | dt.date) -> Column:
+    """A timestamp literal without time zone, independent of the session zone."""
+    if not isinstance(t, dt.datetime):
+        t = dt.datetime(t.year, t.month, t.day)
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

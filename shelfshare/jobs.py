@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.operators import integrity
-from shelfshare.plans import merges, metrics, reports, views
-from shelfshare.sources.store import run_dir, write_table
+from shelfshare.plans import admission, counters, donations, merges, metrics, reports, requests, views
+from shelfshare.sources.store import run_dir, write_snapshot, write_table
 from shelfshare.sources.tables import Tables
 
 
@@ -172,3 +172,70 @@ def ledger_latest_state(spark: SparkSession, path: str) -> DataFrame:
 def wishlist_upsert(spark: SparkSession, path: str) -> DataFrame:
     merged = merges.wishlist_upsert(_db(spark, path))
     return write_table(merged, run_dir(spark, "wishlist_upsert", path) + "/users_wishlists.parquet", ("id_users", "id_books"))
+
+
+# Requests and admission
+
+
+def invalid_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Requests that cannot be applied, written to a quarantine table."""
+    bad = requests.checked_requests(_db(spark, path)).where("reason IS NOT NULL")
+    kept = write_table(bad, run_dir(spark, "invalid_requests", path) + "/quarantine.parquet", ("request_id",))
+    return kept.select("request_id", "reason")
+
+
+def contested_copies(spark: SparkSession, path: str) -> DataFrame:
+    return requests.contested_copies(_db(spark, path))
+
+
+def admit_reservations(spark: SparkSession, path: str) -> DataFrame:
+    return admission.admit_reservations(_db(spark, path))
+
+
+def admit_pickups(spark: SparkSession, path: str) -> DataFrame:
+    return admission.admit_pickups(_db(spark, path))
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    return donations.assign_ids(_db(spark, path))
+
+
+def apply_donations(spark: SparkSession, path: str) -> DataFrame:
+    """Append valid donations to the ledger, refresh counters, write the new snapshot."""
+    copies, after = donations.apply_donations(_db(spark, path))
+    out = run_dir(spark, "apply_donations", path)
+    changed = {n: after[n] for n in ("books_on_stock", "books", "users")}
+    changed["donated_copies"] = copies
+    written = write_snapshot(changed, out, {"books_on_stock": ("id",), "books": ("id",), "users": ("id",), "donated_copies": ("copy_id",)})
+    return written["donated_copies"]
+
+
+# Cached counters
+
+
+def audit_counters(spark: SparkSession, path: str) -> DataFrame:
+    return counters.audit_counters(_db(spark, path))
+
+
+def _write_books(spark: SparkSession, job: str, path: str, books: DataFrame) -> DataFrame:
+    return write_table(books, run_dir(spark, job, path) + "/books.parquet", ("id",)).select("id", "book_count", "updated_at")
+
+
+def _write_users(spark: SparkSession, job: str, path: str, users: DataFrame) -> DataFrame:
+    return write_table(users, run_dir(spark, job, path) + "/users.parquet", ("id",)).select("id", "books_count", "updated_at")
+
+
+def refresh_book_counts(spark: SparkSession, path: str) -> DataFrame:
+    return _write_books(spark, "refresh_book_counts", path, counters.refresh_book_counts(_db(spark, path)))
+
+
+def refresh_user_points(spark: SparkSession, path: str) -> DataFrame:
+    return _write_users(spark, "refresh_user_points", path, counters.refresh_user_points(_db(spark, path)))
+
+
+def backfill_book_counts(spark: SparkSession, path: str) -> DataFrame:
+    return _write_books(spark, "backfill_book_counts", path, counters.backfill_book_counts(_db(spark, path)))
+
+
+def backfill_user_points(spark: SparkSession, path: str) -> DataFrame:
+    return _write_users(spark, "backfill_user_points", path, counters.backfill_user_points(_db(spark, path)))
