@@ -10,10 +10,14 @@ and return a reader of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshare.operators import integrity
-from shelfshare.plans import admission, counters, donations, merges, metrics, reports, requests, views
-from shelfshare.sources.store import run_dir, write_snapshot, write_table
+from shelfshare.functions.columns import AS_OF
+from shelfshare.operators.update import update_rows
+from shelfshare.plans import admission, catalog, counters, donations, maintenance, merges, metrics, reports, requests, views
+from shelfshare.sources import convert, snapshot
+from shelfshare.sources.store import MARKER, run_dir, write_snapshot, write_table
 from shelfshare.sources.tables import Tables
 
 
@@ -239,3 +243,99 @@ def backfill_book_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def backfill_user_points(spark: SparkSession, path: str) -> DataFrame:
     return _write_users(spark, "backfill_user_points", path, counters.backfill_user_points(_db(spark, path)))
+
+
+# Loading and conversion
+
+
+def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Validate every table and publish a clean snapshot; counts per table."""
+    return snapshot.load_snapshot(spark, path, run_dir(spark, "load_snapshot", path))
+
+
+def coerce_table(spark: SparkSession, raw: DataFrame, table: str, source: str) -> DataFrame:
+    """Convert a text export of ``table`` to its declared types.
+
+    Values that do not convert go to a rejects table; the typed rows are
+    written and returned.
+    """
+    typed, rejects = convert.coerce_types(raw, table)
+    out = run_dir(spark, "coerce_types", source, table)
+    write_table(rejects, out + "/rejects.parquet")
+    return write_table(typed, out + f"/{table}.parquet")
+
+
+def load_with_defaults(spark: SparkSession, partial: DataFrame, table: str) -> DataFrame:
+    """Fill the columns a load omits with their declared defaults."""
+    return convert.apply_defaults(partial, table, AS_OF)
+
+
+# Catalogue maintenance
+
+
+def add_books_status(spark: SparkSession, path: str, add_requests: DataFrame) -> DataFrame:
+    status = catalog.add_books_status(_db(spark, path), add_requests)
+    return status.select("request_id", "ok", "failed_on", "sqlstate", "message")
+
+
+def add_books(spark: SparkSession, path: str, add_requests: DataFrame) -> DataFrame:
+    """Add valid titles with their links and write the new snapshot; ``request_id, new_id``."""
+    status, added, after = catalog.add_books(_db(spark, path), add_requests)
+    out = run_dir(spark, "add_books", path)
+    tables = {n: after[n] for n in ("books", "books_authors", "books_categories")}
+    tables["added_titles"] = added
+    written = write_snapshot(tables, out, {"books": ("id",), "added_titles": ("request_id",)})
+    return written["added_titles"]
+
+
+def export_catalog_by_category(spark: SparkSession, path: str) -> DataFrame:
+    """Write the catalogue with one folder per category (titles without one in the NULL folder).
+
+    Each export goes to a new version folder and is published by a marker
+    written after the last file, so readers never see a partial export.
+    """
+    db = _db(spark, path)
+    out = run_dir(spark, "export_catalog_by_category", path)
+    rows = catalog.catalog_by_category(db)
+    rows.write.mode("overwrite").partitionBy("id_categories").parquet(out + "/catalog")
+    spark.range(1).write.mode("overwrite").json(out + "/catalog_" + MARKER)
+    written = spark.read.parquet(out + "/catalog")
+    return written.select(F.col("id_categories").cast("long"), F.col("id").alias("id_books"))
+
+
+def publisher_attributes(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.publisher_attributes(_db(spark, path))
+
+
+def delete_members(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """Delete members with their consequences; write the changed tables as one snapshot."""
+    after, stats = maintenance.delete_members(_db(spark, path), ids)
+    return _write_changed(spark, "delete_members", path, after, stats, ("users", "books_on_stock", "users_wishlists", "users_comments", "books_rating"))
+
+
+def delete_titles(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """Delete titles with their consequences; write the changed tables as one snapshot."""
+    after, stats = maintenance.delete_titles(_db(spark, path), ids)
+    names = ("books", "books_authors", "books_categories", "books_on_stock", "users_wishlists", "users_comments", "books_rating")
+    return _write_changed(spark, "delete_titles", path, after, stats, names)
+
+
+def rekey_titles(spark: SparkSession, path: str, mapping: DataFrame) -> DataFrame:
+    """Re-key titles everywhere, or refuse the whole mapping; counts of changed values."""
+    after, stats, applied = maintenance.rekey_titles(_db(spark, path), mapping)
+    names = tuple(t for t, _ in maintenance.TITLE_REFERENCES) if applied else ()
+    return _write_changed(spark, "rekey_titles", path, after, stats, names)
+
+
+def _write_changed(spark, job, path, after, stats, names) -> DataFrame:
+    out = run_dir(spark, job, path)
+    tables = {n: after[n] for n in names}
+    tables["changes"] = stats.coalesce(1)
+    return write_snapshot(tables, out)["changes"]
+
+
+def update_members(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
+    """Apply keyed member changes, bumping ``updated_at`` only where values change."""
+    users = update_rows(_db(spark, path)["users"], changes, ["id"], AS_OF)
+    written = write_table(users, run_dir(spark, "update_members", path) + "/users.parquet", ("id",))
+    return written.select("id", *[c for c in changes.columns if c != "id"], "updated_at")
