@@ -17,6 +17,7 @@ from shelfshare.functions.columns import AS_OF
 from shelfshare.operators.update import update_rows
 from shelfshare.plans import admission, catalog, counters, donations, maintenance, merges, metrics, reports, requests, views
 from shelfshare.sources import convert, snapshot
+from shelfshare.streaming import requests as streams
 from shelfshare.sources.store import MARKER, run_dir, write_snapshot, write_table
 from shelfshare.sources.tables import Tables
 
@@ -339,3 +340,36 @@ def update_members(spark: SparkSession, path: str, changes: DataFrame) -> DataFr
     users = update_rows(_db(spark, path)["users"], changes, ["id"], AS_OF)
     written = write_table(users, run_dir(spark, "update_members", path) + "/users.parquet", ("id",))
     return written.select("id", *[c for c in changes.columns if c != "id"], "updated_at")
+
+
+# Streams over the request feed: each runs until the available input is consumed.
+
+
+def _stream_dirs(spark: SparkSession, job: str, path: str) -> tuple[str, str]:
+    base = run_dir(spark, job, path)
+    return base + "/out", base + "/checkpoint"
+
+
+def stream_request_dedup(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_request_dedup", path)
+    return streams.stream_request_dedup(spark, path, out, ck)
+
+
+def stream_daily_request_counts(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_daily_request_counts", path)
+    return streams.stream_daily_request_counts(spark, path, out, ck)
+
+
+def stream_user_points(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_user_points", path)
+    return streams.stream_user_points(_db(spark, path), path, out, ck)
+
+
+def stream_book_counts(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_book_counts", path)
+    return streams.stream_book_counts(_db(spark, path), path, out, ck)
+
+
+def stream_admission(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_admission", path)
+    return streams.stream_admission(_db(spark, path), path, out, ck)

@@ -33,26 +33,41 @@ def chunk_of(ts: str = "ts", unit: str = "hour") -> Column:
     return F.date_trunc(unit, F.col(ts))
 
 
-def reservation_decisions(db: Mapping[str, DataFrame], reserves: DataFrame, chunk_unit: str = "hour") -> DataFrame:
-    """Decide ``reserves`` (request_id, ts, user_id, copy_id) against the opening ledger.
+def opening_holds(db: Mapping[str, DataFrame]) -> DataFrame:
+    """``copy_id, user_id`` of every copy reserved in the opening ledger."""
+    led = metrics.ledger(db)
+    return led.where(F.col("reserved_by").isNotNull()).select(F.col("id").alias("copy_id"), F.col("reserved_by").alias("user_id")).distinct()
+
+
+def opening_allowance(db: Mapping[str, DataFrame]) -> DataFrame:
+    """``user_id, allowance``: points minus open reservations in the opening ledger."""
+    return metrics.user_points(db).join(metrics.open_reservation_counts(db), "user_id", "left").select(
+        "user_id", (F.col("points") - F.coalesce("reserved", F.lit(0))).alias("allowance")
+    )
+
 
-    A request is a repeat, accepted without counting, when the copy is already
-    reserved by the member or the member named it in an earlier reserve
-    request. The member's k-th counting request is accepted when k is at most
-    their points minus their open reservations.
+def reservation_walk(reserves: DataFrame, holds: DataFrame, allowance: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+    """Decide ``reserves`` (request_id, ts, user_id, copy_id) in order per member.
+
+    A request is a repeat, accepted without counting, when ``holds`` already
+    pairs the copy with the member or the member named it in an earlier
+    reserve request. The member's k-th counting request is accepted when k is
+    at most their ``allowance``. Returns the requests with ``counts``,
+    ``accepted`` and ``reason``.
     """
-    led = metrics.ledger(db)
-    held = led.where(F.col("reserved_by").isNotNull()).select(F.col("id").alias("copy_id"), F.col("reserved_by").alias("user_id")).distinct()
-    r = reserves.join(held.withColumn("_held", F.lit(True)), ["copy_id", "user_id"], "left")
+    r = reserves.join(holds.select("copy_id", "user_id").distinct().withColumn("_held", F.lit(True)), ["copy_id", "user_id"], "left")
     first = F.row_number().over(Window.partitionBy("user_id", "copy_id").orderBy(*request_order())) == 1
-    r = r.withColumn("_counts", first & F.col("_held").isNull()).withColumn("_chunk", chunk_of(unit=chunk_unit))
-    r = running_sums(r, ["user_id"], "_chunk", request_order(), {"_k": F.col("_counts").cast("long")})
-    allowance = metrics.user_points(db).join(metrics.open_reservation_counts(db), "user_id", "left").select(
-        "user_id", (F.col("points") - F.coalesce("reserved", F.lit(0))).alias("_allow")
-    )
-    r = r.join(allowance, "user_id", "left")
-    ok = ~F.col("_counts") | (F.col("_k") <= F.coalesce("_allow", F.lit(0)))
-    return r.select("request_id", ok.alias("accepted"), F.when(~ok, F.lit(NO_POINTS)).alias("reason"))
+    r = r.withColumn("counts", first & F.col("_held").isNull()).withColumn("_chunk", chunk_of(unit=chunk_unit))
+    r = running_sums(r, ["user_id"], "_chunk", request_order(), {"_k": F.col("counts").cast("long")})
+    r = r.join(allowance.select("user_id", F.col("allowance").alias("_allow")), "user_id", "left")
+    ok = ~F.col("counts") | (F.col("_k") <= F.coalesce("_allow", F.lit(0)))
+    return r.withColumn("accepted", ok).withColumn("reason", F.when(~ok, F.lit(NO_POINTS))).drop("_held", "_chunk", "_k", "_allow")
+
+
+def reservation_decisions(db: Mapping[str, DataFrame], reserves: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+    """Decide ``reserves`` against the opening ledger: ``request_id, accepted, reason``."""
+    w = reservation_walk(reserves, opening_holds(db), opening_allowance(db), chunk_unit)
+    return w.select("request_id", "accepted", "reason")
 
 
 def admit_reservations(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,20 +76,20 @@ def admit_reservations(db: Mapping[str, DataFrame]) -> DataFrame:
     return reservation_decisions(db, reserves)
 
 
-def pickup_decisions(db: Mapping[str, DataFrame], moves: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     """Decide the takes among ``moves`` (request_id, ts, user_id, kind in take/donate).
 
-    The member's balance starts at copies donated minus copies taken in the
-    ledger, not floored. Walking the requests in order, a donation adds one and
-    a take is accepted when the balance is above 0, then spends one.
+    ``start`` holds ``user_id, balance``: the opening balance, not floored
+    (0 when missing). Walking a member's requests in order, a donation adds
+    one and a take is accepted when the balance is above 0, then spends one.
 
     With ``S`` = max(0, opening + donations so far) - takes so far, a take is
     accepted exactly when ``S`` does not fall below min(0, every earlier
     ``S``): the refused takes are the steps where the walk would go below zero.
-    Returns ``request_id, user_id, ts, accepted, reason`` for the takes.
+    Returns every move with ``accepted`` (donations are always accepted) and
+    ``reason``.
     """
-    start = metrics.user_balances(db).withColumnRenamed("balance", "_r0")
-    m = moves.join(start, "user_id", "left").withColumn("_chunk", chunk_of(unit=chunk_unit))
+    m = moves.join(start.select("user_id", F.col("balance").alias("_r0")), "user_id", "left").withColumn("_chunk", chunk_of(unit=chunk_unit))
     m = running_sums(
         m,
         ["user_id"],
@@ -84,9 +99,14 @@ def pickup_decisions(db: Mapping[str, DataFrame], moves: DataFrame, chunk_unit:
     )
     m = m.withColumn("_s", F.greatest(F.coalesce("_r0", F.lit(0)) + F.col("_d"), F.lit(0)) - F.col("_p"))
     m = running_min_before(m, ["user_id"], "_chunk", request_order(), "_s", "_smin")
-    ok = F.col("_s") >= F.least(F.lit(0), F.coalesce("_smin", F.lit(0)))
-    takes = m.where(F.col("kind") == "take")
-    return takes.select("request_id", "user_id", "ts", ok.alias("accepted"), F.when(~ok, F.lit(NO_POINTS)).alias("reason"))
+    ok = (F.col("kind") != "take") | (F.col("_s") >= F.least(F.lit(0), F.coalesce("_smin", F.lit(0))))
+    return m.withColumn("accepted", ok).withColumn("reason", F.when(~ok, F.lit(NO_POINTS))).drop("_r0", "_chunk", "_d", "_p", "_s", "_smin")
+
+
+def pickup_decisions(db: Mapping[str, DataFrame], moves: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+    """Decide the takes among ``moves`` against the ledger's opening balances."""
+    w = pickup_walk(moves, metrics.user_balances(db), chunk_unit)
+    return w.where(F.col("kind") == "take").select("request_id", "user_id", "ts", "accepted", "reason")
 
 
 def admit_pickups(db: Mapping[str, DataFrame]) -> DataFrame:
