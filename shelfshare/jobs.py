@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfshare.operators import integrity
 from shelfshare.functions.columns import AS_OF
 from shelfshare.operators.update import update_rows
-from shelfshare.plans import admission, catalog, counters, donations, maintenance, merges, metrics, reports, requests, views
+from shelfshare.plans import admission, approx, catalog, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views
 from shelfshare.sources import convert, snapshot
 from shelfshare.streaming import requests as streams
 from shelfshare.sources.store import MARKER, run_dir, write_snapshot, write_table
@@ -373,3 +373,22 @@ def stream_book_counts(spark: SparkSession, path: str) -> DataFrame:
 def stream_admission(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_admission", path)
     return streams.stream_admission(_db(spark, path), path, out, ck)
+
+
+# Approximate summaries and the SQL surface
+
+
+def approx_distinct_members_per_title(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_members_per_title(_db(spark, path))
+
+
+def approx_top_requested_copies(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_requested_copies(_db(spark, path))
+
+
+def approx_pickup_delay_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_pickup_delay_quantiles(_db(spark, path))
+
+
+def sql_function_surface(spark: SparkSession, path: str) -> DataFrame:
+    return sql_surface.sql_function_surface(spark, _db(spark, path))
