@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfshare.operators import integrity
 from shelfshare.functions.columns import AS_OF
 from shelfshare.operators.update import update_rows
-from shelfshare.plans import admission, approx, catalog, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views
+from shelfshare.plans import admission, approx, batch, catalog, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views
 from shelfshare.sources import convert, snapshot
 from shelfshare.streaming import requests as streams
 from shelfshare.sources.store import MARKER, run_dir, write_snapshot, write_table
@@ -392,3 +392,57 @@ def approx_pickup_delay_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def sql_function_surface(spark: SparkSession, path: str) -> DataFrame:
     return sql_surface.sql_function_surface(spark, _db(spark, path))
+
+
+# Whole request batches
+
+
+def apply_ledger_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Decide and apply the log's reservations, cancellations and pickups; write the new snapshot.
+
+    Pickups are admitted on balances that include the log's donations, as in
+    ``admit_pickups``; the donated copies themselves are appended by
+    ``apply_donations`` or ``apply_request_batch``.
+    """
+    db = _db(spark, path)
+    valid = requests.valid_requests(db)
+    outcomes = batch.decide(db, valid)
+    out = run_dir(spark, "apply_ledger_updates", path)
+    outcomes = write_table(outcomes, out + "/outcomes.parquet", ("request_id",))
+    after = batch.apply_outcomes(db, outcomes.where(F.col("kind") != "donate"), AS_OF, donations=False)
+    write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
+    return outcomes
+
+
+def apply_request_batch(spark: SparkSession, path: str, request_path: str | None = None) -> DataFrame:
+    """Whole batch: read a request file, drop redeliveries, quarantine invalid requests,
+    decide and apply every kind in order, refresh counters and write the new snapshot.
+
+    ``request_path`` is a Parquet file or folder of requests; by default the
+    snapshot's own request table. Returns every request's outcome, quarantined
+    ones included.
+    """
+    db = _db(spark, path)
+    if request_path is not None:
+        from shelfshare.sources.schemas import SCHEMAS
+
+        db = dict(db, exchange_requests=spark.read.schema(SCHEMAS["exchange_requests"]).parquet(request_path))
+    out = run_dir(spark, "apply_request_batch", path, request_path)
+    checked = requests.checked_requests(db)
+    quarantine = write_table(checked.where(F.col("reason").isNotNull()), out + "/quarantine.parquet", ("request_id",))
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    outcomes = write_table(batch.decide(db, valid), out + "/outcomes.parquet", ("request_id",))
+    after = batch.apply_outcomes(db, outcomes, AS_OF, donations=True)
+    write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
+    rejected = quarantine.select(*[c for c in batch.OUTCOME_COLUMNS if c not in ("outcome", "reason")], F.lit("quarantined").alias("outcome"), "reason")
+    return outcomes.unionByName(rejected)
+
+
+def settle_requests_in_rounds(spark: SparkSession, path: str) -> DataFrame:
+    """Decide the log in rounds until no request is deferred; each request's final outcome and round."""
+    db = _db(spark, path)
+    out = run_dir(spark, "settle_requests_in_rounds", path)
+    outcomes = write_table(batch.settle_in_rounds(db, requests.valid_requests(db)), out + "/outcomes.parquet", ("request_id",))
+    after = batch.apply_outcomes(db, outcomes, AS_OF, donations=True)
+    write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
+    return outcomes

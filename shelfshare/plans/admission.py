@@ -24,13 +24,15 @@ from shelfshare.plans.requests import valid_requests
 NO_POINTS = "no_points"
 
 
-def request_order() -> list[Column]:
-    return [F.col("ts").asc(), F.col("request_id").asc()]
+def request_order(by_round: bool = False) -> list[Column]:
+    first = [F.col("round").asc()] if by_round else []
+    return [*first, F.col("ts").asc(), F.col("request_id").asc()]
 
 
-def chunk_of(ts: str = "ts", unit: str = "hour") -> Column:
-    """The scan chunk of a request: its time truncated to ``unit``."""
-    return F.date_trunc(unit, F.col(ts))
+def chunk_of(ts: str = "ts", unit: str = "hour", by_round: bool = False) -> Column:
+    """The scan chunk of a request: its time truncated to ``unit`` (after its round, if any)."""
+    t = F.date_trunc(unit, F.col(ts))
+    return F.struct(F.col("round"), t) if by_round else t
 
 
 def opening_holds(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,19 +48,23 @@ def opening_allowance(db: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def reservation_walk(reserves: DataFrame, holds: DataFrame, allowance: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def reservation_walk(
+    reserves: DataFrame, holds: DataFrame, allowance: DataFrame, chunk_unit: str = "hour", by_round: bool = False
+) -> DataFrame:
     """Decide ``reserves`` (request_id, ts, user_id, copy_id) in order per member.
 
     A request is a repeat, accepted without counting, when ``holds`` already
     pairs the copy with the member or the member named it in an earlier
     reserve request. The member's k-th counting request is accepted when k is
-    at most their ``allowance``. Returns the requests with ``counts``,
+    at most their ``allowance``. With ``by_round`` the requests are walked by
+    their ``round`` column first. Returns the requests with ``counts``,
     ``accepted`` and ``reason``.
     """
+    order = request_order(by_round)
     r = reserves.join(holds.select("copy_id", "user_id").distinct().withColumn("_held", F.lit(True)), ["copy_id", "user_id"], "left")
-    first = F.row_number().over(Window.partitionBy("user_id", "copy_id").orderBy(*request_order())) == 1
-    r = r.withColumn("counts", first & F.col("_held").isNull()).withColumn("_chunk", chunk_of(unit=chunk_unit))
-    r = running_sums(r, ["user_id"], "_chunk", request_order(), {"_k": F.col("counts").cast("long")})
+    first = F.row_number().over(Window.partitionBy("user_id", "copy_id").orderBy(*order)) == 1
+    r = r.withColumn("counts", first & F.col("_held").isNull()).withColumn("_chunk", chunk_of(unit=chunk_unit, by_round=by_round))
+    r = running_sums(r, ["user_id"], "_chunk", order, {"_k": F.col("counts").cast("long")})
     r = r.join(allowance.select("user_id", F.col("allowance").alias("_allow")), "user_id", "left")
     ok = ~F.col("counts") | (F.col("_k") <= F.coalesce("_allow", F.lit(0)))
     return r.withColumn("accepted", ok).withColumn("reason", F.when(~ok, F.lit(NO_POINTS))).drop("_held", "_chunk", "_k", "_allow")
@@ -76,7 +82,7 @@ def admit_reservations(db: Mapping[str, DataFrame]) -> DataFrame:
     return reservation_decisions(db, reserves)
 
 
-def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour", by_round: bool = False) -> DataFrame:
     """Decide the takes among ``moves`` (request_id, ts, user_id, kind in take/donate).
 
     ``start`` holds ``user_id, balance``: the opening balance, not floored
@@ -87,18 +93,20 @@ def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour") ->
     accepted exactly when ``S`` does not fall below min(0, every earlier
     ``S``): the refused takes are the steps where the walk would go below zero.
     Returns every move with ``accepted`` (donations are always accepted) and
-    ``reason``.
+    ``reason``. With ``by_round`` the moves are walked by their ``round`` first.
     """
-    m = moves.join(start.select("user_id", F.col("balance").alias("_r0")), "user_id", "left").withColumn("_chunk", chunk_of(unit=chunk_unit))
+    order = request_order(by_round)
+    m = moves.join(start.select("user_id", F.col("balance").alias("_r0")), "user_id", "left")
+    m = m.withColumn("_chunk", chunk_of(unit=chunk_unit, by_round=by_round))
     m = running_sums(
         m,
         ["user_id"],
         "_chunk",
-        request_order(),
+        order,
         {"_d": (F.col("kind") == "donate").cast("long"), "_p": (F.col("kind") == "take").cast("long")},
     )
     m = m.withColumn("_s", F.greatest(F.coalesce("_r0", F.lit(0)) + F.col("_d"), F.lit(0)) - F.col("_p"))
-    m = running_min_before(m, ["user_id"], "_chunk", request_order(), "_s", "_smin")
+    m = running_min_before(m, ["user_id"], "_chunk", order, "_s", "_smin")
     ok = (F.col("kind") != "take") | (F.col("_s") >= F.least(F.lit(0), F.coalesce("_smin", F.lit(0))))
     return m.withColumn("accepted", ok).withColumn("reason", F.when(~ok, F.lit(NO_POINTS))).drop("_r0", "_chunk", "_d", "_p", "_s", "_smin")
 
