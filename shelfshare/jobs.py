@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfshare.operators import integrity
 from shelfshare.functions.columns import AS_OF
 from shelfshare.operators.update import update_rows
-from shelfshare.plans import admission, approx, batch, catalog, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views
+from shelfshare.plans import admission, approx, batch, catalog, learning, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views
 from shelfshare.sources import convert, snapshot
 from shelfshare.streaming import requests as streams
 from shelfshare.sources.store import MARKER, run_dir, write_snapshot, write_table
@@ -446,3 +446,14 @@ def settle_requests_in_rounds(spark: SparkSession, path: str) -> DataFrame:
     after = batch.apply_outcomes(db, outcomes, AS_OF, donations=True)
     write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
     return outcomes
+
+
+# Learning from wishes and ratings
+
+
+def predict_title_ratings(spark: SparkSession, path: str) -> DataFrame:
+    return learning.predict_title_ratings(_db(spark, path))
+
+
+def recommend_titles(spark: SparkSession, path: str) -> DataFrame:
+    return learning.recommend_titles(_db(spark, path))
