@@ -9,6 +9,8 @@ and return a reader of what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def user_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def book_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return views.book_catalog(_db(spark, path))
+    """The denormalised catalogue, written as a table for downstream readers."""
+    return write_table(views.book_catalog(_db(spark, path)), run_dir(spark, "book_catalog", path) + "/book_catalog.parquet", ("id",))
 
 
 def wishlist_digest(spark: SparkSession, path: str) -> DataFrame:
@@ -297,13 +300,20 @@ def export_catalog_by_category(spark: SparkSession, path: str) -> DataFrame:
     """
     db = _db(spark, path)
     out = run_dir(spark, "export_catalog_by_category", path)
-    rows = catalog.catalog_by_category(db)
-    rows.write.mode("overwrite").partitionBy("id_categories").parquet(out + "/catalog")
-    spark.range(1).write.mode("overwrite").json(out + "/catalog_" + MARKER)
-    written = spark.read.parquet(out + "/catalog")
+    version = uuid.uuid4().hex
+    target = f"{out}/versions/{version}"
+    catalog.catalog_by_category(db).write.partitionBy("id_categories").parquet(target)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{out}/{MARKER}")
+    written = spark.read.parquet(target)
     return written.select(F.col("id_categories").cast("long"), F.col("id").alias("id_books"))
 
 
+def current_catalog_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The last complete category export under ``export_dir``."""
+    version = spark.read.json(f"{export_dir}/{MARKER}").first()["version"]
+    return spark.read.parquet(f"{export_dir}/versions/{version}")
+
+
 def publisher_attributes(spark: SparkSession, path: str) -> DataFrame:
     return catalog.publisher_attributes(_db(spark, path))
 

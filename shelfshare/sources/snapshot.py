@@ -63,22 +63,31 @@ def load_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load every table from ``source`` and publish a clean snapshot at ``target``.
 
     Tables are read strictly: a stored schema that differs from the declared
-    one fails the job before anything is written. Clean tables go to
-    ``target/tables``, rejected rows with their reasons to
-    ``target/quarantine``; the marker that publishes the snapshot is written
-    last. Every write replaces its target, so a rerun writes the same
-    snapshot. Returns ``table_name, rows_read, rows_written, rows_rejected``.
+    one fails the job before anything is written. Each table is checked and
+    written once, split by status into ``target/<table>.parquet/status=clean``
+    (the clean table) and ``status=rejected`` (the quarantine, with the
+    reasons of each row). The marker that publishes the snapshot is written
+    after the last table. Every write replaces its target, so a rerun writes
+    the same snapshot. Returns ``table_name, rows_read, rows_written, rows_rejected``.
     """
     raw = {t: read_table(spark, source, t, strict=True) for t in TABLES}
     summary = []
     for t in TABLES:
         checked = reasons_of(t, raw[t].distinct(), raw)
-        keys = KEYS[t]
-        staged = write_table(checked, f"{target}/staging/{t}.parquet", keys)
-        clean = write_table(staged.where(F.size("_reasons") == 0).drop("_reasons"), f"{target}/tables/{t}.parquet", keys)
-        rejected = write_table(staged.where(F.size("_reasons") > 0), f"{target}/quarantine/{t}.parquet", keys)
-        summary.append((t, raw[t].count(), clean.count(), rejected.count()))
+        status = F.when(F.size("_reasons") == 0, F.lit("clean")).otherwise(F.lit("rejected"))
+        path = f"{target}/{t}.parquet"
+        checked.withColumn("status", status).sortWithinPartitions(*KEYS[t]).write.mode("overwrite").partitionBy("status").parquet(path)
+        counts = dict(spark.read.parquet(path).groupBy("status").count().collect())
+        summary.append((t, raw[t].count(), counts.get("clean", 0), counts.get("rejected", 0)))
     result = spark.createDataFrame(summary, SUMMARY_SCHEMA)
     write_table(result.coalesce(1), f"{target}/summary.parquet")
-    result.coalesce(1).write.mode("overwrite").json(f"{target}/tables/{MARKER}")
+    result.coalesce(1).write.mode("overwrite").json(f"{target}/{MARKER}")
     return spark.read.parquet(f"{target}/summary.parquet")
+
+
+def clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """A clean table of a published snapshot, with its declared columns."""
+    from shelfshare.sources.schemas import SCHEMAS
+
+    df = spark.read.parquet(f"{target}/{table}.parquet/status=clean")
+    return df.select(*SCHEMAS[table].fieldNames())
