@@ -234,13 +234,17 @@ def titles_per_publisher(db: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def copies_per_publisher(db: Mapping[str, DataFrame]) -> DataFrame:
+def copies_per_publisher(db: Mapping[str, DataFrame], on_shelf_only: bool = False) -> DataFrame:
     """Ledger copies per publisher name, zeros kept, and a total row with a NULL name.
 
-    Every copy counts, taken or not. Copies whose title or publisher is
-    unknown count nowhere, also not in the total.
+    Every copy counts, taken or not, as in the exchange's own report; with
+    ``on_shelf_only`` only copies not yet taken count. Copies whose title or
+    publisher is unknown count nowhere, also not in the total.
     """
-    per_title = metrics.ledger(db).where(F.col("id_books").isNotNull()).groupBy("id_books").agg(F.count(F.lit(1)).alias("n"))
+    copies = metrics.ledger(db).where(F.col("id_books").isNotNull())
+    if on_shelf_only:
+        copies = copies.where(F.col("received_by").isNull())
+    per_title = copies.groupBy("id_books").agg(F.count(F.lit(1)).alias("n"))
     books = db["books"].select(F.col("id").alias("id_books"), "id_publishers").where(F.col("id_publishers").isNotNull())
     per_pub = per_title.join(books, "id_books").groupBy("id_publishers").agg(F.sum("n").alias("n"))
     pubs = db["publishers"].select("id", "name_publisher").distinct()
@@ -267,11 +271,18 @@ def empty_categories(db: Mapping[str, DataFrame]) -> DataFrame:
     return c.join(links, "id", "left_anti").select("name_category", "id")
 
 
-def duplicate_titles(db: Mapping[str, DataFrame]) -> DataFrame:
-    """Titles whose exact name is shared by another title, with their distinct author names."""
+def duplicate_titles(db: Mapping[str, DataFrame], collation: str | None = None) -> DataFrame:
+    """Titles whose name is shared by another title, with their distinct author names.
+
+    Names are compared exactly by default; with a ``collation`` such as
+    ``"UNICODE_CI_AI"`` they are compared under it (ignoring case and
+    accents, so 'Ёж' equals 'еж').
+    """
     b = db["books"]
-    rep = b.groupBy("name_book").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("name_book")
-    titles = b.join(rep, "name_book", "left_semi").select("id", "name_book")
+    key = F.collate("name_book", collation) if collation else F.col("name_book")
+    keyed = b.withColumn("_name_key", key)
+    rep = keyed.groupBy("_name_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("_name_key")
+    titles = keyed.join(rep, "_name_key", "left_semi").select("id", "name_book")
     links = db["books_authors"].select(F.col("id_books").alias("id"), "id_authors")
     authors = db["authors"].select(F.col("id").alias("id_authors"), display_name().alias("name"))
     names = titles.select("id").join(links, "id").join(authors, "id_authors").groupBy("id").agg(sorted_join_distinct("name", ", ").alias("authors"))

@@ -166,15 +166,18 @@ def wishlist_digest(db: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def user_comment_report(db: Mapping[str, DataFrame]) -> DataFrame:
+def user_comment_report(db: Mapping[str, DataFrame], user_ids: DataFrame | None = None) -> DataFrame:
     """For each member, a header row and then their distinct commented titles.
 
     The header reads 'Пользователь: <name>' and 'ID: <id>'. Comment rows carry
     the comment text as stored, the title and its author list; comments on
     missing titles and comments without a writer are left out. Identical rows
     of one member collapse. Rows are grouped by member, header first.
+    ``user_ids`` (column ``id``) limits the report to some members.
     """
     u = db["users"]
+    if user_ids is not None:
+        u = u.join(user_ids.select("id").distinct(), "id", "left_semi")
     header = u.select(
         F.col("id").alias("user_id"),
         F.concat(F.lit("Пользователь: "), display_name()).alias("comments"),

@@ -136,3 +136,19 @@ def test_load_snapshot_counts(spark, duck_odd):
         assert out[t].rows_read == total
         assert out[t].rows_written + out[t].rows_rejected == distinct
     assert out["books_rating"].rows_rejected > 0
+
+
+def test_report_options(spark):
+    from shelfshare.plans import reports, views
+
+    db = small_db(spark)
+    shelf = {r.name_publisher: r.total_books for r in reports.copies_per_publisher(db, on_shelf_only=True).collect()}
+    every = {r.name_publisher: r.total_books for r in reports.copies_per_publisher(db).collect()}
+    assert every == {"P": 1, None: 1} and shelf == {"P": 1, None: 1}
+    # Made-up titles that differ only in case and in ё/е.
+    rows = [(1, "Ёж", None, None, 0, 0, None, T0, T0), (2, "еж", None, None, 0, 0, None, T0, T0), (3, "Лес", None, None, 0, 0, None, T0, T0)]
+    named = dict(db, books=spark.createDataFrame(rows, SCHEMAS["books"]))
+    assert reports.duplicate_titles(named).count() == 0
+    assert sorted(r.id for r in reports.duplicate_titles(named, collation="UNICODE_CI_AI").collect()) == [1, 2]
+    only = views.user_comment_report(db, ids(spark, 1)).collect()
+    assert {r.user_id for r in only} == {1}
