@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.operators.scan import running_min_before, running_sums
@@ -62,12 +62,14 @@ def reservation_walk(
     """
     order = request_order(by_round)
     r = reserves.join(holds.select("copy_id", "user_id").distinct().withColumn("_held", F.lit(True)), ["copy_id", "user_id"], "left")
-    first = F.row_number().over(Window.partitionBy("user_id", "copy_id").orderBy(*order)) == 1
-    r = r.withColumn("counts", first & F.col("_held").isNull()).withColumn("_chunk", chunk_of(unit=chunk_unit, by_round=by_round))
+    at = F.struct(*([F.col("round")] if by_round else []), F.col("ts"), F.col("request_id"))
+    firsts = reserves.groupBy("user_id", "copy_id").agg(F.min(at).alias("_first"))
+    r = r.join(firsts, ["user_id", "copy_id"]).withColumn("_is_first", at == F.col("_first"))
+    r = r.withColumn("counts", F.col("_is_first") & F.col("_held").isNull()).withColumn("_chunk", chunk_of(unit=chunk_unit, by_round=by_round))
     r = running_sums(r, ["user_id"], "_chunk", order, {"_k": F.col("counts").cast("long")})
     r = r.join(allowance.select("user_id", F.col("allowance").alias("_allow")), "user_id", "left")
     ok = ~F.col("counts") | (F.col("_k") <= F.coalesce("_allow", F.lit(0)))
-    return r.withColumn("accepted", ok).withColumn("reason", F.when(~ok, F.lit(NO_POINTS))).drop("_held", "_chunk", "_k", "_allow")
+    return r.withColumn("accepted", ok).withColumn("reason", F.when(~ok, F.lit(NO_POINTS))).drop("_held", "_first", "_is_first", "_chunk", "_k", "_allow")
 
 
 def reservation_decisions(db: Mapping[str, DataFrame], reserves: DataFrame, chunk_unit: str = "hour") -> DataFrame:
