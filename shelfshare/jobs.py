@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfshare.operators import integrity
 from shelfshare.functions.columns import AS_OF
@@ -146,6 +147,10 @@ def points_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     return reports.points_leaderboard(_db(spark, path))
 
 
+def title_waitlist(spark: SparkSession, path: str) -> DataFrame:
+    return reports.title_waitlist(_db(spark, path))
+
+
 def lost_reservations(spark: SparkSession, path: str) -> DataFrame:
     return reports.lost_reservations(_db(spark, path))
 
@@ -302,9 +307,11 @@ def export_catalog_by_category(spark: SparkSession, path: str) -> DataFrame:
     out = run_dir(spark, "export_catalog_by_category", path)
     version = uuid.uuid4().hex
     target = f"{out}/versions/{version}"
-    catalog.catalog_by_category(db).write.partitionBy("id_categories").parquet(target)
+    rows = catalog.catalog_by_category(db)
+    rows.write.partitionBy("id_categories").parquet(target)
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{out}/{MARKER}")
-    written = spark.read.parquet(target)
+    layout = T.StructType([f for f in rows.schema.fields if f.name != "id_categories"] + [rows.schema["id_categories"]])
+    written = spark.read.schema(layout).parquet(target)
     return written.select(F.col("id_categories").cast("long"), F.col("id").alias("id_books"))
 
 

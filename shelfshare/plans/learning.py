@@ -96,11 +96,14 @@ def predict_pairs(db: Mapping[str, DataFrame], pairs: DataFrame, targets: DataFr
     resid = pairs.join(item, "id_books").join(user, "id_users").select(
         "id_users", "id_books", (F.col("score") - mu - F.col("b_item") - F.col("b_user")).alias("score")
     )
-    train = resid.join(ui, "id_users").join(ti, "id_books").select("u", "i", "score")
-    model = fit_ratings(checkpointed(train), **als_args)
-    scored = model.transform(targets.join(ui, "id_users").join(ti, "id_books")).withColumn(
-        "prediction", F.when(F.isnan("prediction"), None).otherwise(F.col("prediction"))
-    )
+    train = checkpointed(resid.join(ui, "id_users").join(ti, "id_books").select("u", "i", "score"))
+    keyed = targets.join(ui, "id_users").join(ti, "id_books")
+    if train.limit(1).count() == 0:
+        scored = keyed.withColumn("prediction", F.lit(None).cast("float"))
+    else:
+        scored = fit_ratings(train, **als_args).transform(keyed).withColumn(
+            "prediction", F.when(F.isnan("prediction"), None).otherwise(F.col("prediction"))
+        )
     s = scored.join(item, "id_books", "left").join(user, "id_users", "left")
     value = F.lit(mu) + F.coalesce("b_user", F.lit(0.0)) + F.coalesce("b_item", F.lit(0.0)) + F.coalesce("prediction", F.lit(0.0))
     clipped = F.least(F.greatest(value, F.lit(SCORE_MIN)), F.lit(SCORE_MAX)).cast("double")
@@ -150,7 +153,10 @@ def recommend_titles(db: Mapping[str, DataFrame], k: int = 10, groups: int = 20,
     in members and interactions.
     """
     inter = checkpointed(interactions(db))
-    grouped = checkpointed(member_groups(inter, groups=groups, seed=seed))
+    if inter.limit(1).count() == 0:
+        grouped = db["users"].sparkSession.createDataFrame([], "id_users long, group int")
+    else:
+        grouped = checkpointed(member_groups(inter, groups=groups, seed=seed))
     on_shelf = metrics.copies_available(db).where(F.col("available") > 0).select("id_books")
     members = db["users"].select(F.col("id").alias("id_users")).join(grouped, "id_users", "left").withColumn("group", F.coalesce("group", F.lit(-1)))
     interest = inter.join(grouped, "id_users").join(on_shelf, "id_books")

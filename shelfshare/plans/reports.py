@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.functions.columns import AS_OF, age_years, display_name, fold_name, half_even_ratio, sorted_join_distinct
+from shelfshare.operators.scan import running_sums
 from shelfshare.operators.topk import top_k
 from shelfshare.plans import metrics
 from shelfshare.plans.views import author_lists
@@ -470,3 +471,39 @@ def lost_reservations(db: Mapping[str, DataFrame]) -> DataFrame:
     l = metrics.ledger(db)
     lost = l.where(F.col("reserved_by").isNotNull() & F.col("received_by").isNotNull() & (F.col("reserved_by") != F.col("received_by")))
     return lost.select(F.col("id").alias("copy_id"), "id_books", "reserved_by", "received_by", "updated_at")
+
+
+# Members waiting for titles with no copy on the shelf, in the order they asked.
+TITLE_WAITLIST_SQL = """
+WITH w AS (
+  SELECT id_users, id_books, created_at,
+         ROW_NUMBER() OVER (PARTITION BY id_users, id_books ORDER BY created_at, updated_at DESC) AS rn
+  FROM (SELECT DISTINCT * FROM users_wishlists)),
+shelf AS (SELECT id_books, COUNT(*) AS n FROM (SELECT DISTINCT * FROM books_on_stock) WHERE received_by IS NULL GROUP BY 1),
+waiting AS (
+  SELECT w.id_books, w.id_users, w.created_at AS wished_at FROM w
+  JOIN books b ON b.id = w.id_books JOIN users u ON u.id = w.id_users
+  LEFT JOIN shelf ON shelf.id_books = w.id_books
+  WHERE w.rn = 1 AND COALESCE(shelf.n, 0) = 0)
+SELECT id_books, id_users, CAST(ROW_NUMBER() OVER (PARTITION BY id_books ORDER BY wished_at, id_users) AS BIGINT) AS position, wished_at
+FROM waiting
+"""
+
+
+def title_waitlist(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Members waiting for each title that has no copy on the shelf, in the order they first wished it.
+
+    One row per existing member and existing title with no available copy:
+    ``id_books, id_users, position, wished_at``; position 1 is the member to
+    tell first when a copy of the title is donated. Positions are a running
+    count per title split into chunks by month, so a much-wanted title is not
+    ranked in one task.
+    """
+    w = db["users_wishlists"].groupBy("id_users", "id_books").agg(F.min("created_at").alias("wished_at"))
+    books = db["books"].select(F.col("id").alias("id_books"))
+    users = db["users"].select(F.col("id").alias("id_users"))
+    empty = metrics.copies_available(db).where(F.col("available") == 0).select("id_books")
+    waiting = w.join(books, "id_books", "left_semi").join(users, "id_users", "left_semi").join(empty, "id_books", "left_semi")
+    waiting = waiting.withColumn("_chunk", F.date_trunc("month", "wished_at"))
+    ranked = running_sums(waiting, ["id_books"], "_chunk", [F.col("wished_at").asc(), F.col("id_users").asc()], {"position": F.lit(1).cast("long")})
+    return ranked.select("id_books", "id_users", F.col("position").cast("long"), "wished_at")

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfshare.operators.integrity import CHECKED_TABLES, column_rules, key_sets
 from shelfshare.plans.requests import checked_requests
@@ -77,7 +78,8 @@ def load_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame:
         status = F.when(F.size("_reasons") == 0, F.lit("clean")).otherwise(F.lit("rejected"))
         path = f"{target}/{t}.parquet"
         checked.withColumn("status", status).sortWithinPartitions(*KEYS[t]).write.mode("overwrite").partitionBy("status").parquet(path)
-        counts = dict(spark.read.parquet(path).groupBy("status").count().collect())
+        layout = T.StructType([*checked.schema.fields, T.StructField("status", T.StringType())])
+        counts = dict(spark.read.schema(layout).parquet(path).groupBy("status").count().collect())
         summary.append((t, raw[t].count(), counts.get("clean", 0), counts.get("rejected", 0)))
     result = spark.createDataFrame(summary, SUMMARY_SCHEMA)
     write_table(result.coalesce(1), f"{target}/summary.parquet")
@@ -89,5 +91,5 @@ def clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A clean table of a published snapshot, with its declared columns."""
     from shelfshare.sources.schemas import SCHEMAS
 
-    df = spark.read.parquet(f"{target}/{table}.parquet/status=clean")
+    df = spark.read.schema(SCHEMAS[table]).parquet(f"{target}/{table}.parquet/status=clean")
     return df.select(*SCHEMAS[table].fieldNames())
