@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from shelfshare.operators.integrity import CHECKED_TABLES, column_rules, key_sets
 from shelfshare.plans.requests import checked_requests
 from shelfshare.sources.schemas import FOREIGN_KEYS, KEYS, TABLES
-from shelfshare.sources.store import MARKER, write_table
+from shelfshare.sources.store import MARKER, concurrently, write_table
 from shelfshare.sources.tables import read_table
 
 SUMMARY_SCHEMA = "table_name string, rows_read long, rows_written long, rows_rejected long"
@@ -72,15 +72,17 @@ def load_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame:
     the same snapshot. Returns ``table_name, rows_read, rows_written, rows_rejected``.
     """
     raw = {t: read_table(spark, source, t, strict=True) for t in TABLES}
-    summary = []
-    for t in TABLES:
+
+    def load(t: str) -> tuple[str, int, int, int]:
         checked = reasons_of(t, raw[t].distinct(), raw)
         status = F.when(F.size("_reasons") == 0, F.lit("clean")).otherwise(F.lit("rejected"))
         path = f"{target}/{t}.parquet"
         checked.withColumn("status", status).sortWithinPartitions(*KEYS[t]).write.mode("overwrite").partitionBy("status").parquet(path)
         layout = T.StructType([*checked.schema.fields, T.StructField("status", T.StringType())])
         counts = dict(spark.read.schema(layout).parquet(path).groupBy("status").count().collect())
-        summary.append((t, raw[t].count(), counts.get("clean", 0), counts.get("rejected", 0)))
+        return (t, raw[t].count(), counts.get("clean", 0), counts.get("rejected", 0))
+
+    summary = concurrently([lambda t=t: load(t) for t in TABLES])
     result = spark.createDataFrame(summary, SUMMARY_SCHEMA)
     write_table(result.coalesce(1), f"{target}/summary.parquet")
     result.coalesce(1).write.mode("overwrite").json(f"{target}/{MARKER}")

@@ -16,11 +16,30 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.shelfshare.outputDir"
+# Independent Spark jobs a writer submits at once (for example one per table).
+CONCURRENT_JOBS = 4
+
+R = TypeVar("R")
+
+
+def concurrently(tasks: Iterable[Callable[[], R]], workers: int = CONCURRENT_JOBS) -> list[R]:
+    """Run independent job-submitting tasks from a few threads; results in task order.
+
+    Spark schedules jobs from several threads side by side, so small tables
+    do not leave the cluster idle while each waits for the previous one.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 MARKER = "_published"
 
 
@@ -68,10 +87,9 @@ def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> Data
 def write_snapshot(db: Mapping[str, DataFrame], path: str, sort_keys: Mapping[str, tuple[str, ...]] | None = None) -> dict[str, DataFrame]:
     """Write every table of ``db`` under ``path``, then publish the snapshot."""
     spark = next(iter(db.values())).sparkSession
-    written = {}
-    for name, df in db.items():
-        keys = (sort_keys or {}).get(name, ())
-        written[name] = write_table(df, f"{path}/{name}.parquet", keys)
+    names = list(db)
+    tasks = [lambda n=n: write_table(db[n], f"{path}/{n}.parquet", (sort_keys or {}).get(n, ())) for n in names]
+    written = dict(zip(names, concurrently(tasks)))
     spark.createDataFrame([(n,) for n in db], "table_name string").coalesce(1).write.mode("overwrite").json(f"{path}/{MARKER}")
     return written
 
