@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,20 +16,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def latest_per_key(
     df: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     drop_ties: bool = False,
 ) -> DataFrame:
-    """One row per key: the first row by ``order`` (most recent first).
+    """One row per key: the row with the greatest ``order`` values (compared left to right).
 
-    Identical rows collapse first. With ``drop_ties`` a key whose best rows
-    differ but tie on every ``order`` column is left out instead of picking
-    one. The rank is a window over the key, so rows move once, hashed by key;
-    a key's rows are versions of one record, a small group.
+    Identical rows collapse first. Each key's greatest ``order`` tuple is found
+    with a map-side combined aggregation and joined back, so a key with very
+    many versions is not gathered into one task. With ``drop_ties`` a key
+    whose different rows share the greatest tuple is left out; without it,
+    ``order`` must cover every non-key column so that the greatest row is unique.
     """
     rows = df.distinct()
-    w = Window.partitionBy(*key).orderBy(*order)
+    ordered = F.struct(*[F.col(c) for c in order])
+    best = rows.groupBy(*key).agg(F.max(ordered).alias("_best"))
+    top = rows.join(best, list(key)).where(ordered == F.col("_best")).drop("_best")
     if not drop_ties:
-        return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    ranked = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
-    ties = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    return ranked.withColumn("_ties", ties).where(F.col("_ties") == 1).drop("_rank", "_ties")
+        return top
+    counts = top.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).drop("_n")
+    return top.join(counts, list(key), "left_semi")

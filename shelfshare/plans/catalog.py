@@ -104,7 +104,7 @@ def catalog_placements(db: Mapping[str, DataFrame]) -> DataFrame:
 
     Titles without an existing category are placed under NULL.
     """
-    links = db["books_categories"].distinct().join(F.broadcast(db["categories"].select(F.col("id").alias("id_categories"))), "id_categories", "left_semi")
+    links = db["books_categories"].distinct().join(db["categories"].select(F.col("id").alias("id_categories")), "id_categories", "left_semi")
     books = db["books"].select(F.col("id").alias("id_books"))
     return books.join(links, "id_books", "left").select("id_categories", "id_books")
 

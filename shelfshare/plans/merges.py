@@ -34,10 +34,11 @@ def ledger_latest_state(db: Mapping[str, DataFrame]) -> DataFrame:
     A copy whose different rows tie on the latest time is a key conflict and is
     left out. Applying the merge to its own output returns the same rows.
     """
-    return latest_per_key(db["books_on_stock"], ["id"], [F.col("updated_at").desc()], drop_ties=True)
+    return latest_per_key(db["books_on_stock"], ["id"], ["updated_at"], drop_ties=True)
 
 
 def wishlist_upsert(db: Mapping[str, DataFrame]) -> DataFrame:
     """One current wish per (member, title): the latest row, then the larger count (NULL lowest)."""
-    order = [F.col("updated_at").desc(), F.col("wish_count").desc_nulls_last(), F.col("created_at").desc()]
-    return latest_per_key(db["users_wishlists"], ["id_users", "id_books"], order)
+    w = db["users_wishlists"].withColumn("_count", F.coalesce(F.col("wish_count").cast("long"), F.lit(-1)))
+    merged = latest_per_key(w, ["id_users", "id_books"], ["updated_at", "_count", "created_at"])
+    return merged.drop("_count")

@@ -302,7 +302,7 @@ def top_wished_categories(db: Mapping[str, DataFrame], k: int = 3) -> DataFrame:
     per_title = db["users_wishlists"].distinct().groupBy("id_books").agg(F.sum("wish_count").alias("w"))
     per_title = per_title.join(db["books"].select(F.col("id").alias("id_books")), "id_books", "left_semi")
     links = db["books_categories"].distinct()
-    cats = F.broadcast(db["categories"].select(F.col("id").alias("id_categories"), "name_category"))
+    cats = db["categories"].select(F.col("id").alias("id_categories"), "name_category")
     per_cat = (
         links.join(per_title, "id_books")
         .groupBy("id_categories")
@@ -336,7 +336,7 @@ def most_commented_category(db: Mapping[str, DataFrame], k: int = 1) -> DataFram
     """The category whose titles received the most comments, also from removed writers."""
     per_title = db["users_comments"].groupBy("id_books").agg(F.count(F.lit(1)).alias("n"))
     links = db["books_categories"].distinct()
-    cats = F.broadcast(db["categories"].select(F.col("id").alias("id_categories"), "name_category"))
+    cats = db["categories"].select(F.col("id").alias("id_categories"), "name_category")
     per_cat = (
         links.join(per_title, "id_books")
         .groupBy("id_categories")

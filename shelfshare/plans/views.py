@@ -114,7 +114,7 @@ def author_lists(db: Mapping[str, DataFrame]) -> DataFrame:
 def category_lists(db: Mapping[str, DataFrame]) -> DataFrame:
     """``id_books, category``: linked existing category names, sorted, joined by ', '."""
     links = db["books_categories"].distinct()
-    cats = F.broadcast(db["categories"].select(F.col("id").alias("id_categories"), "name_category"))
+    cats = db["categories"].select(F.col("id").alias("id_categories"), "name_category")
     return links.join(cats, "id_categories").groupBy("id_books").agg(sorted_join("name_category", "id_categories", ", ").alias("category"))
 
 
