@@ -151,6 +151,10 @@ def title_waitlist(spark: SparkSession, path: str) -> DataFrame:
     return reports.title_waitlist(_db(spark, path))
 
 
+def member_balance_history(spark: SparkSession, path: str) -> DataFrame:
+    return reports.member_balance_history(_db(spark, path))
+
+
 def lost_reservations(spark: SparkSession, path: str) -> DataFrame:
     return reports.lost_reservations(_db(spark, path))
 

@@ -507,3 +507,53 @@ def title_waitlist(db: Mapping[str, DataFrame]) -> DataFrame:
     waiting = waiting.withColumn("_chunk", F.date_trunc("month", "wished_at"))
     ranked = running_sums(waiting, ["id_books"], "_chunk", [F.col("wished_at").asc(), F.col("id_users").asc()], {"position": F.lit(1).cast("long")})
     return ranked.select("id_books", "id_users", F.col("position").cast("long"), "wished_at")
+
+
+# Each member's balance at the end of every day on which it changed.
+MEMBER_BALANCE_HISTORY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM books_on_stock),
+moves AS (
+  SELECT received_from AS user_id, CAST(registred_at AS DATE) AS day, 1 AS d FROM l WHERE received_from IS NOT NULL
+  UNION ALL
+  SELECT received_by, CAST(updated_at AS DATE), -1 FROM l WHERE received_by IS NOT NULL),
+per_day AS (
+  SELECT m.user_id, m.day, SUM(CASE WHEN d > 0 THEN 1 ELSE 0 END)::BIGINT AS donated,
+         SUM(CASE WHEN d < 0 THEN 1 ELSE 0 END)::BIGINT AS taken, SUM(d) AS change
+  FROM moves m JOIN users u ON u.id = m.user_id GROUP BY 1, 2)
+SELECT user_id, day, donated, taken,
+       CAST(SUM(change) OVER (PARTITION BY user_id ORDER BY day) AS BIGINT) AS balance,
+       CAST(GREATEST(SUM(change) OVER (PARTITION BY user_id ORDER BY day), 0) AS BIGINT) AS points
+FROM per_day
+"""
+
+
+def member_balance_history(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Each member's balance at the end of every day on which it changed.
+
+    A ledger copy counts for its donor from the day it was registered and
+    against its holder from the day of its last change, the ledger's record of
+    when it was taken. Rows: ``user_id, day, donated, taken`` that day,
+    ``balance`` (not floored) and ``points`` (floored at 0) after the day.
+    Days without a change are not listed. The running balance is a chunked
+    scan per member by month, so a very active member is not ranked in one task.
+    """
+    l = metrics.ledger(db)
+    moves = l.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("received_from").alias("user_id"), F.to_date("registred_at").alias("day"), F.lit(1).alias("d")),
+                F.struct(F.col("received_by").alias("user_id"), F.to_date("updated_at").alias("day"), F.lit(-1).alias("d")),
+            )
+        ).alias("m")
+    ).select("m.*").where(F.col("user_id").isNotNull())
+    per_day = moves.groupBy("user_id", "day").agg(
+        F.sum(F.when(F.col("d") > 0, 1).otherwise(0)).cast("long").alias("donated"),
+        F.sum(F.when(F.col("d") < 0, 1).otherwise(0)).cast("long").alias("taken"),
+        F.sum("d").cast("long").alias("change"),
+    )
+    per_day = per_day.join(db["users"].select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    per_day = per_day.withColumn("_chunk", F.date_trunc("month", F.col("day")))
+    running = running_sums(per_day, ["user_id"], "_chunk", [F.col("day").asc()], {"balance": F.col("change")})
+    return running.select(
+        "user_id", "day", "donated", "taken", F.col("balance").cast("long"), F.greatest("balance", F.lit(0)).cast("long").alias("points")
+    )

@@ -46,6 +46,7 @@ CASES = [
     (jobs.points_leaderboard, reports.POINTS_LEADERBOARD_SQL),
     (jobs.lost_reservations, reports.LOST_RESERVATIONS_SQL),
     (jobs.title_waitlist, reports.TITLE_WAITLIST_SQL),
+    (jobs.member_balance_history, reports.MEMBER_BALANCE_HISTORY_SQL),
     (jobs.domain_violations, integrity.DOMAIN_VIOLATIONS_SQL),
     (jobs.duplicate_keys, integrity.DUPLICATE_KEYS_SQL),
     (jobs.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
