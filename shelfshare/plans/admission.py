@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfshare.operators.scan import running_min_before, running_sums
 from shelfshare.plans import metrics
 from shelfshare.plans.requests import valid_requests
+from shelfshare.sources.store import checkpointed
 
 NO_POINTS = "no_points"
 
@@ -80,7 +81,7 @@ def reservation_decisions(db: Mapping[str, DataFrame], reserves: DataFrame, chun
 
 def admit_reservations(db: Mapping[str, DataFrame]) -> DataFrame:
     """``request_id, accepted, reason`` for every valid reserve request."""
-    reserves = valid_requests(db, ["reserve"]).select("request_id", "ts", "user_id", "copy_id")
+    reserves = checkpointed(valid_requests(db, ["reserve"]).select("request_id", "ts", "user_id", "copy_id"))
     return reservation_decisions(db, reserves)
 
 
@@ -121,5 +122,5 @@ def pickup_decisions(db: Mapping[str, DataFrame], moves: DataFrame, chunk_unit:
 
 def admit_pickups(db: Mapping[str, DataFrame]) -> DataFrame:
     """``request_id, accepted, reason`` for every valid take request."""
-    moves = valid_requests(db, ["take", "donate"]).select("request_id", "ts", "user_id", "kind")
+    moves = checkpointed(valid_requests(db, ["take", "donate"]).select("request_id", "ts", "user_id", "kind"))
     return pickup_decisions(db, moves).select("request_id", "accepted", "reason")
