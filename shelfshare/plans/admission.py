@@ -38,7 +38,7 @@ def chunk_of(ts: str = "ts", unit: str = "hour", by_round: bool = False) -> Colu
 
 def opening_holds(db: Mapping[str, DataFrame]) -> DataFrame:
     """``copy_id, user_id`` of every copy reserved in the opening ledger."""
-    led = metrics.ledger(db)
+    led = metrics.ledger(db, "reserved_by", where=F.col("reserved_by").isNotNull())
     return led.where(F.col("reserved_by").isNotNull()).select(F.col("id").alias("copy_id"), F.col("reserved_by").alias("user_id")).distinct()
 
 

@@ -60,7 +60,9 @@ def approx_top_requested_copies(db: Mapping[str, DataFrame], k: int = 100) -> Da
 
 def pickup_delays(db: Mapping[str, DataFrame]) -> DataFrame:
     """``id_categories, delay_days`` for every taken copy under each category of its title."""
-    copies = metrics.ledger(db).where(F.col("received_by").isNotNull() & F.col("id_books").isNotNull())
+    copies = metrics.ledger(
+        db, "id_books", "received_by", "registred_at", "updated_at", where=F.col("received_by").isNotNull() & F.col("id_books").isNotNull()
+    )
     delay = F.timestamp_diff("MICROSECOND", F.col("registred_at"), F.col("updated_at")) / F.lit(86400e6)
     copies = copies.select("id_books", delay.alias("delay_days"))
     links = db["books_categories"].distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.functions.columns import mean_hundredths, score_as_written, score_corrected
@@ -73,9 +73,24 @@ GROUP BY u.id
 """
 
 
-def ledger(db: Mapping[str, DataFrame]) -> DataFrame:
-    """The copy ledger with identical rows once."""
-    return db["books_on_stock"].distinct()
+def ledger(db: Mapping[str, DataFrame], *columns: str, where: Column | None = None) -> DataFrame:
+    """The copy ledger with identical rows once.
+
+    With ``columns`` only ``id`` and those columns are read, one row per copy
+    id: the tables promise that ledger rows sharing an id are copies of one
+    row, so deduplicating on the id equals deduplicating whole rows while the
+    scan reads only the columns a metric needs. Rows that break the promise
+    are reported by the integrity checks and rejected by snapshot loading.
+    For the same reason a ``where`` condition on those columns holds for all
+    copies of a row or for none, so it is applied before deduplicating and
+    reaches the Parquet scan as a pushed filter.
+    """
+    if not columns:
+        return db["books_on_stock"].distinct()
+    rows = db["books_on_stock"].select("id", *columns)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.dropDuplicates(["id"])
 
 
 def title_scores(db: Mapping[str, DataFrame], scale: str = "as_written") -> DataFrame:
@@ -117,7 +132,7 @@ def member_flows(db: Mapping[str, DataFrame]) -> DataFrame:
     a pickup to its holder; the sum is pre-aggregated on the map side, so a
     member who donates a large share of the copies costs no more than others.
     """
-    l = ledger(db)
+    l = ledger(db, "received_from", "received_by")
     moves = l.select(
         F.explode(
             F.array(
@@ -145,14 +160,14 @@ def user_points(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def copies_available(db: Mapping[str, DataFrame]) -> DataFrame:
     """Copies of every title still on the shelf (not taken); reserved copies count."""
-    shelf = ledger(db).where(F.col("received_by").isNull()).groupBy("id_books").agg(F.count(F.lit(1)).alias("n"))
+    shelf = ledger(db, "id_books", "received_by", where=F.col("received_by").isNull()).groupBy("id_books").agg(F.count(F.lit(1)).alias("n"))
     books = db["books"].select(F.col("id").alias("id_books"))
     return books.join(shelf, "id_books", "left").select("id_books", F.coalesce("n", F.lit(0)).cast("long").alias("available"))
 
 
 def open_reservation_counts(db: Mapping[str, DataFrame]) -> DataFrame:
     """``user_id, reserved`` for member ids with open reservations."""
-    l = ledger(db)
+    l = ledger(db, "reserved_by", "received_by", where=F.col("reserved_by").isNotNull())
     open_ = l.where(F.col("reserved_by").isNotNull() & ~F.col("received_by").eqNullSafe(F.col("reserved_by")))
     return open_.groupBy(F.col("reserved_by").alias("user_id")).agg(F.count(F.lit(1)).alias("reserved"))
 

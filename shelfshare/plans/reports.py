@@ -242,7 +242,7 @@ def copies_per_publisher(db: Mapping[str, DataFrame], on_shelf_only: bool = Fals
     ``on_shelf_only`` only copies not yet taken count. Copies whose title or
     publisher is unknown count nowhere, also not in the total.
     """
-    copies = metrics.ledger(db).where(F.col("id_books").isNotNull())
+    copies = metrics.ledger(db, "id_books", "received_by").where(F.col("id_books").isNotNull())
     if on_shelf_only:
         copies = copies.where(F.col("received_by").isNull())
     per_title = copies.groupBy("id_books").agg(F.count(F.lit(1)).alias("n"))
@@ -412,7 +412,7 @@ def demand_vs_supply(db: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum("wish_count"), F.lit(0)).cast("long").alias("wished"),
         F.count_distinct("id_users").cast("long").alias("wishers"),
     )
-    shelf = metrics.ledger(db).where(F.col("received_by").isNull()).groupBy("id_books").agg(F.count(F.lit(1)).alias("available"))
+    shelf = metrics.ledger(db, "id_books", "received_by", where=F.col("received_by").isNull()).groupBy("id_books").agg(F.count(F.lit(1)).alias("available"))
     books = db["books"].select(F.col("id").alias("id_books"))
     out = books.join(w, "id_books").join(shelf, "id_books", "left").withColumn("available", F.coalesce("available", F.lit(0)).cast("long"))
     return out.select(
@@ -452,8 +452,7 @@ def rating_distribution(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def top_donors(db: Mapping[str, DataFrame], k: int = 100) -> DataFrame:
     donated = (
-        metrics.ledger(db)
-        .where(F.col("received_from").isNotNull())
+        metrics.ledger(db, "received_from", where=F.col("received_from").isNotNull())
         .groupBy(F.col("received_from").alias("user_id"))
         .agg(F.count(F.lit(1)).cast("long").alias("donated"))
     )
@@ -537,7 +536,7 @@ def member_balance_history(db: Mapping[str, DataFrame]) -> DataFrame:
     Days without a change are not listed. The running balance is a chunked
     scan per member by month, so a very active member is not ranked in one task.
     """
-    l = metrics.ledger(db)
+    l = metrics.ledger(db, "received_from", "received_by", "registred_at", "updated_at")
     moves = l.select(
         F.explode(
             F.array(
