@@ -366,34 +366,43 @@ def update_members(spark: SparkSession, path: str, changes: DataFrame) -> DataFr
 # Streams over the request feed: each runs until the available input is consumed.
 
 
+# Session setting: request files per micro-batch, so a large backlog is read in bounded batches.
+STREAM_FILES_CONF = "spark.shelfshare.stream.maxFilesPerTrigger"
+
+
 def _stream_dirs(spark: SparkSession, job: str, path: str) -> tuple[str, str]:
     base = run_dir(spark, job, path)
     return base + "/out", base + "/checkpoint"
 
 
+def _files_per_batch(spark: SparkSession) -> int | None:
+    value = spark.conf.get(STREAM_FILES_CONF, None)
+    return int(value) if value else None
+
+
 def stream_request_dedup(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_request_dedup", path)
-    return streams.stream_request_dedup(spark, path, out, ck)
+    return streams.stream_request_dedup(spark, path, out, ck, _files_per_batch(spark))
 
 
 def stream_daily_request_counts(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_daily_request_counts", path)
-    return streams.stream_daily_request_counts(spark, path, out, ck)
+    return streams.stream_daily_request_counts(spark, path, out, ck, _files_per_batch(spark))
 
 
 def stream_user_points(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_user_points", path)
-    return streams.stream_user_points(_db(spark, path), path, out, ck)
+    return streams.stream_user_points(_db(spark, path), path, out, ck, _files_per_batch(spark))
 
 
 def stream_book_counts(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_book_counts", path)
-    return streams.stream_book_counts(_db(spark, path), path, out, ck)
+    return streams.stream_book_counts(_db(spark, path), path, out, ck, _files_per_batch(spark))
 
 
 def stream_admission(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_admission", path)
-    return streams.stream_admission(_db(spark, path), path, out, ck)
+    return streams.stream_admission(_db(spark, path), path, out, ck, _files_per_batch(spark))
 
 
 # Approximate summaries and the SQL surface
