@@ -72,23 +72,37 @@ def run_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{output_root(spark)}/{job}/{digest}"
 
 
-def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet, replacing ``path``, and return a reader of it.
 
     Reading back from the written files cuts the lineage, so a later step
     does not recompute the plan and a lost executor costs only a re-read.
-    ``sort_by`` orders rows within each file to tighten Parquet statistics.
+    ``sort_by`` orders rows within each file to tighten Parquet statistics;
+    ``partition_by`` writes one folder per value, so readers filtering on
+    those columns skip the other folders.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_snapshot(db: Mapping[str, DataFrame], path: str, sort_keys: Mapping[str, tuple[str, ...]] | None = None) -> dict[str, DataFrame]:
-    """Write every table of ``db`` under ``path``, then publish the snapshot."""
+def write_snapshot(
+    db: Mapping[str, DataFrame],
+    path: str,
+    sort_keys: Mapping[str, tuple[str, ...]] | None = None,
+    partition_by: Mapping[str, tuple[str, ...]] | None = None,
+) -> dict[str, DataFrame]:
+    """Write every table of ``db`` under ``path``, then publish the snapshot.
+
+    ``sort_keys`` and ``partition_by`` give per-table file layouts (see ``write_table``).
+    """
     spark = next(iter(db.values())).sparkSession
     names = list(db)
-    tasks = [lambda n=n: write_table(db[n], f"{path}/{n}.parquet", (sort_keys or {}).get(n, ())) for n in names]
+    sorts, parts = sort_keys or {}, partition_by or {}
+    tasks = [lambda n=n: write_table(db[n], f"{path}/{n}.parquet", sorts.get(n, ()), parts.get(n, ())) for n in names]
     written = dict(zip(names, concurrently(tasks)))
     spark.createDataFrame([(n,) for n in db], "table_name string").coalesce(1).write.mode("overwrite").json(f"{path}/{MARKER}")
     return written

@@ -40,3 +40,19 @@ def test_strict_read_refuses_other_schema(spark):
 def test_literal_rows(spark):
     df = rows_table(spark, "categories", [(1, "Проза"), (2, "Прочее")])
     assert df.columns == ["id", "name_category"] and df.count() == 2
+
+
+def test_partitioned_snapshot_prunes(spark):
+    from pyspark.sql import functions as F
+
+    from shelfshare.sources.store import is_published, write_snapshot
+
+    src = Tables(spark, data_dir("sf0.01"))
+    req = src["exchange_requests"].withColumn("day", F.to_date("ts"))
+    root = tempfile.mkdtemp(prefix="snap-")
+    written = write_snapshot({"exchange_requests": req}, root, partition_by={"exchange_requests": ("day",)})
+    assert is_published(spark, root)
+    one_day = written["exchange_requests"].where(F.col("day") == F.lit("2021-03-02").cast("date"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert one_day.count() == req.where(F.col("day") == F.lit("2021-03-02").cast("date")).count()
