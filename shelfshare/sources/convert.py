@@ -53,22 +53,34 @@ def coerce_types(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return typed, rejects
 
 
-def apply_defaults(df: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def _default(table: str, name: str, dtype: T.DataType, as_of: dt.datetime):
+    defaults = DEFAULTS.get(table, {})
+    if name in defaults:
+        return F.lit(defaults[name]).cast(dtype)
+    if name in AUDIT_COLUMNS:
+        return ntz(as_of)
+    return F.lit(None).cast(dtype)
+
+
+def apply_defaults(
+    df: DataFrame, table: str, as_of: dt.datetime = AS_OF, default_flags: dict[str, str] | None = None
+) -> DataFrame:
     """Add every declared column that ``df`` omits, filled with its default.
 
     Declared defaults come first, audit times take ``as_of``, anything else is
-    NULL. Columns that are present keep their values, explicit NULLs included.
+    NULL. Columns that are present keep their values, explicit NULLs included,
+    except where ``default_flags`` maps a column to a boolean column of ``df``
+    that marks cells loaded as "use the default"; those cells take the default.
     """
     schema = SCHEMAS[table]
-    defaults = DEFAULTS.get(table, {})
+    flags = default_flags or {}
     cols = []
     for f in schema.fields:
-        if f.name in df.columns:
+        if f.name in df.columns and f.name in flags:
+            use = F.coalesce(F.col(flags[f.name]), F.lit(False))
+            cols.append(F.when(use, _default(table, f.name, f.dataType, as_of)).otherwise(F.col(f.name).cast(f.dataType)).alias(f.name))
+        elif f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        elif f.name in defaults:
-            cols.append(F.lit(defaults[f.name]).cast(f.dataType).alias(f.name))
-        elif f.name in AUDIT_COLUMNS:
-            cols.append(ntz(as_of).alias(f.name))
         else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            cols.append(_default(table, f.name, f.dataType, as_of).alias(f.name))
     return df.select(*cols)

@@ -152,3 +152,19 @@ def test_report_options(spark):
     assert sorted(r.id for r in reports.duplicate_titles(named, collation="UNICODE_CI_AI").collect()) == [1, 2]
     only = views.user_comment_report(db, ids(spark, 1)).collect()
     assert {r.user_id for r in only} == {1}
+
+
+def test_default_flags_and_caller_set_change_time(spark):
+    from shelfshare.operators.update import update_rows
+
+    partial = spark.createDataFrame([(1, None, True), (2, None, False), (3, 1999, None)], "id long, publish_year int, _dflt boolean")
+    out = {r.id: r.publish_year for r in convert.apply_defaults(partial, "books", default_flags={"publish_year": "_dflt"}).collect()}
+    assert out == {1: 0, 2: None, 3: 1999}
+    users = small_db(spark)["users"]
+    stamp = dt.datetime(2021, 5, 5)
+    changes = spark.createDataFrame([(1, "Z", stamp), (2, "b", stamp)], "id long, first_name string, updated_at timestamp_ntz")
+    got = {r.id: (r.first_name, r.updated_at) for r in update_rows(users, changes, ["id"], dt.datetime(2021, 3, 1)).collect()}
+    assert got[1] == ("Z", stamp) and got[2] == ("b", stamp) and got[50] == ("c", T0)
+    plain = spark.createDataFrame([(1, "Z"), (2, "b")], "id long, first_name string")
+    got = {r.id: (r.first_name, r.updated_at) for r in update_rows(users, plain, ["id"], dt.datetime(2021, 3, 1)).collect()}
+    assert got[1] == ("Z", dt.datetime(2021, 3, 1)) and got[2] == ("b", T0)
