@@ -96,6 +96,17 @@ def mean_hundredths(total: str | Column, count: str | Column) -> Column:
     return (half_even_ratio(col(total) * 100, count) / 100.0).cast("double")
 
 
+def is_json(c: str | Column) -> Column:
+    """True when the text is exactly one JSON document (white space around it allowed).
+
+    The variant parser checks the document; wrapping the text in brackets and
+    asking for a one-element array also rejects text after the document.
+    """
+    text = col(c)
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.try_parse_json(text).isNotNull() & F.coalesce(one, F.lit(False))
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove Unicode white space at both ends."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.functions.columns import fold_email
+from shelfshare.functions.columns import fold_email, is_json
 from shelfshare.sources.schemas import (
     FOREIGN_KEYS,
     JSON_COLUMNS,
@@ -62,7 +62,7 @@ def column_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
     if table == "books_rating":
         rules.append(("rating", "label", F.col("rating").isNotNull() & ~F.col("rating").isin(*RATING_LABELS)))
     for c in JSON_COLUMNS.get(table, ()):
-        rules.append((c, "json", F.col(c).isNotNull() & F.try_parse_json(c).isNull()))
+        rules.append((c, "json", F.col(c).isNotNull() & ~is_json(c)))
     return rules
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.functions.columns import AS_OF, ntz
+from shelfshare.functions.columns import AS_OF, is_json, ntz
 from shelfshare.operators.ids import consecutive_ids
 from shelfshare.plans.views import book_catalog
 from shelfshare.sources.tables import with_tables
@@ -123,7 +123,7 @@ def publisher_attributes(db: Mapping[str, DataFrame]) -> DataFrame:
     types, invalid documents and missing fields give NULL.
     """
     p = db["publishers"]
-    v = F.try_parse_json("publisher_information")
+    v = F.when(is_json("publisher_information"), F.try_parse_json("publisher_information"))
     city = F.try_variant_get(v, "$.city", "string")
     city_type = F.schema_of_variant(F.try_variant_get(v, "$.city", "variant"))
     founded = F.try_variant_get(v, "$.founded", "int")

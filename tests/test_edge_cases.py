@@ -82,3 +82,14 @@ def test_top_k_ties_break_by_id(spark):
     db = dict(small_db(spark), books_on_stock=spark.createDataFrame(ledger, SCHEMAS["books_on_stock"]))
     got = [tuple(r) for r in reports.top_donors(db, k=2).collect()]
     assert got == [(1, 3, 2), (2, 5, 2)]
+
+
+def test_json_validity(spark):
+    from shelfshare.plans import catalog
+
+    # Made-up publisher documents: valid, unterminated, trailing text, two documents, wrong field types.
+    docs = ['{"city": "X", "founded": 1990}', '{"city": "unclosed', '{"city": "Y"}x', '{"a": 1}{"b": 2}', '{"city": 5, "founded": "1990"}', None]
+    rows = [(i, "P", d) for i, d in enumerate(docs, start=1)]
+    db = dict(small_db(spark), publishers=spark.createDataFrame(rows, SCHEMAS["publishers"]))
+    got = {r.id: (r.valid_json, r.city, r.founded) for r in catalog.publisher_attributes(db).collect()}
+    assert got == {1: (True, "X", 1990), 2: (False, None, None), 3: (False, None, None), 4: (False, None, None), 5: (True, None, None), 6: (None, None, None)}
