@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfshare.operators.topk import top_k
 from shelfshare.plans import metrics
-from shelfshare.plans.requests import unique_requests
 
 # Accuracy of the percentile sketch: rank error is at most 1 / accuracy of the count.
 PERCENTILE_ACCURACY = 10000
@@ -51,9 +50,12 @@ def approx_top_requested_copies(db: Mapping[str, DataFrame], k: int = 100) -> Da
 
     Counting per copy is a map-side combined aggregation, so the counts are
     exact at the cost of one shuffle of (copy, partial count) pairs; only the
-    best ``k`` per partition reach the final merge.
+    best ``k`` per partition reach the final merge. Requests sharing an id are
+    copies of one request, so they are deduplicated on the id over the three
+    columns the count needs, with the filter applied at the scan.
     """
-    r = unique_requests(db).where(F.col("kind").isin("reserve", "unreserve", "take") & F.col("copy_id").isNotNull())
+    wanted = F.col("kind").isin("reserve", "unreserve", "take") & F.col("copy_id").isNotNull()
+    r = db["exchange_requests"].select("request_id", "kind", "copy_id").where(wanted).dropDuplicates(["request_id"])
     counts = r.groupBy("copy_id").agg(F.count(F.lit(1)).cast("double").alias("requests_approx"))
     return top_k(counts, [F.col("requests_approx").desc(), F.col("copy_id").asc()], k)
 
