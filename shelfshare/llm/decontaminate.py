@@ -2,8 +2,8 @@
 
 Every window of ten words keeps the smallest hash among its word 5-grams.
 Windows with equal words keep the same 5-gram, so two texts that share ten
-words in a row always share a fingerprint. Matching fingerprints are extended
-word by word to both sides, and only runs of at least a whole window count.
+words in a row always share a fingerprint. A matching fingerprint is extended
+to its whole window, and windows side by side make up the shared passage.
 """
 
 from __future__ import annotations
@@ -13,61 +13,50 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.llm.storage import materialised
+from shelfshare.llm.storage import materialised, once
 
 WINDOW = 10
 GRAM = 5
-SPARE = WINDOW - GRAM  # 5-grams of a window besides the first; also how far a match is extended
 # Fingerprints of the benchmark that are broadcast at once; more are joined in several passes.
 MAX_BROADCAST_ROWS = 1 << 21
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII letters and digits, and all beyond ASCII
+WORD = r"[\p{Alnum}\P{ASCII}]+"  # ASCII letters and digits, and all beyond ASCII
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    """Adds the words of ``text`` and their hashes.
+def _hashed(texts: DataFrame, *keep: str) -> DataFrame:
+    """The 64-bit hashes of a text's words, letters A-Z lower-cased.
 
-    Words are kept as written and hashed in lower case. Full lower-casing may
-    join more words than the letters A-Z ask for; comparing the words later
-    settles that.
+    Texts are compared by these hashes from here on. Words themselves are
+    not carried along, as every window would copy them.
     """
-    split = texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    return split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.lower(w))))
+    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))
+    return texts.select(*keep, once(F.transform(words, lambda w: F.xxhash64(w)), "hashes"))
 
 
-def _folded(word: Column) -> Column:
-    return F.translate(word, UPPER, LOWER)
+def _neighbours(hashed: DataFrame, size: int, *keep: str) -> tuple[DataFrame, list[Column]]:
+    """A row for every word with its place ``start`` and columns for it and the words after it."""
+    shifted = [F.slice("hashes", n + 1, F.size("hashes")) for n in range(size)]
+    rows = hashed.select(*keep, F.size("hashes").alias("words"), F.posexplode(F.arrays_zip(*shifted)).alias("start", "next"))
+    return rows, [F.col("next")[str(n)] for n in range(size)]
 
 
-def _winnowed(hashed: DataFrame, *keep: str) -> DataFrame:
-    """One row per kept 5-gram: its hash ``print`` and its first word's place ``at``."""
-    rows = hashed.where(F.size("hashes") >= WINDOW).select(*keep, "words", "hashes", F.posexplode("hashes").alias("i", "_"))
-    rows = rows.where(F.col("i") <= F.size("hashes") - WINDOW)
-    gram = {j: F.xxhash64(*[F.get("hashes", F.col("i") + (j + k)) for k in range(GRAM)]).bitwiseAND(F.lit(-8)) for j in range(-1, SPARE + 1)}
-    rows = rows.select(*keep, "words", "i", *[g.alias(f"g{j + 1}") for j, g in gram.items()])
-    # The three lowest bits hold the place in the window, so the least value names its first 5-gram.
-    here = F.least(*[F.col(f"g{j + 1}").bitwiseOR(F.lit(j)) for j in range(SPARE + 1)])
-    before = F.least(*[F.col(f"g{j}").bitwiseOR(F.lit(j)) for j in range(SPARE + 1)])
-    rows = rows.select(*keep, "words", "i", here.alias("here"), before.alias("before"))
-    place = F.col("i") + F.col("here").bitwiseAND(F.lit(7))
-    new = (F.col("i") == 0) | (place != F.col("i") - 1 + F.col("before").bitwiseAND(F.lit(7)))
-    return rows.where(new).select(*keep, "words", F.shiftright("here", 3).alias("print"), place.cast("int").alias("at"))
+def _windows(hashed: DataFrame, *keep: str) -> DataFrame:
+    """Every window's place ``start``, its fingerprint ``print`` and the hash of all its words.
 
-
-def _run(words: Column, at: Column, other: Column, offsets: list[int]) -> Column:
-    """How many words in a row agree, going through ``offsets`` from ``at``."""
-    agree = [F.coalesce(_folded(F.get(words, at + o)) == F.get(other, F.lit(o + SPARE)), F.lit(False)) for o in offsets]
-    count = F.lit(len(offsets))
-    for n in reversed(range(len(offsets))):
-        count = F.when(~agree[n], F.lit(n)).otherwise(count)
-    return count
+    The ten hashes of a window stand side by side in one row, so each 5-gram
+    is hashed from plain columns.
+    """
+    rows, word = _neighbours(hashed, WINDOW, *keep)
+    rows = rows.where(F.col("start") <= F.col("words") - WINDOW)
+    grams = [F.xxhash64(*word[n : n + GRAM]) for n in range(WINDOW - GRAM + 1)]
+    return rows.select(*keep, "start", F.least(*grams).alias("print"), F.xxhash64(*word).alias("whole"))
 
 
-def _joined(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def _joined(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Join with a broadcast of ``wanted``, in passes of at most MAX_BROADCAST_ROWS rows."""
     passes = -(-wanted.count() // MAX_BROADCAST_ROWS) or 1
-    parts = [wanted if passes == 1 else wanted.where(F.pmod(F.xxhash64(key, "member"), F.lit(passes)) == n) for n in range(passes)]
-    return reduce(DataFrame.union, [rows.join(F.broadcast(p), key) for p in parts])
+    parts = [wanted if passes == 1 else wanted.where(F.pmod(F.xxhash64(*keys), F.lit(passes)) == n) for n in range(passes)]
+    return reduce(DataFrame.union, [rows.join(F.broadcast(p), keys) for p in parts])
 
 
 def shared_runs(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -78,23 +67,18 @@ def shared_runs(docs: DataFrame, items: DataFrame) -> DataFrame:
     start up to stop of the text lie in occurrences of the member's windows of
     ten words. A member of fewer words is one window by itself.
     """
-    texts, tests = _hashed(docs), _hashed(items)
-    context = F.transform(F.sequence(F.lit(-SPARE), F.lit(GRAM + SPARE - 1)), lambda o: _folded(F.get("words", F.col("at") + o)))
-    prints = materialised(_winnowed(tests, "member").select("member", "print", context.alias("context")).distinct(), "benchmark-prints")
-    hits = _joined(_winnowed(texts, "key"), prints, "print")
-    words, at, other = F.col("words"), F.col("at"), F.col("context")
-    hits = hits.select("key", "member", "at", _run(words, at, other, list(range(GRAM))).alias("same"), _run(words, at, other, list(range(-1, -SPARE - 1, -1))).alias("left"), _run(words, at, other, list(range(GRAM, GRAM + SPARE))).alias("right"))
-    runs = hits.where((F.col("same") == GRAM) & (F.col("left") + F.col("right") >= SPARE)).select("key", "member", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + GRAM + F.col("right")).alias("stop"))
-
-    short = tests.where(F.size("words").between(1, WINDOW - 1)).select("member", F.transform("words", _folded).alias("wanted"), F.xxhash64("hashes").alias("print"))
-    lengths = sorted(r[0] for r in short.select(F.size("wanted")).distinct().collect())  # nine at most
+    texts, tests = _hashed(docs, "key"), materialised(_hashed(items, "member"), "benchmark-words")
+    wanted = materialised(_windows(tests, "member").select("member", "print", "whole").distinct(), "benchmark-prints")
+    runs = _joined(_windows(texts, "key"), wanted, ["print", "whole"]).select("key", "member", "start", (F.col("start") + WINDOW).alias("stop"))
+
+    short = tests.where(F.size("hashes").between(1, WINDOW - 1)).select("member", F.size("hashes").alias("n"), F.xxhash64("hashes").alias("whole"))
+    lengths = sorted(r[0] for r in short.select("n").distinct().collect())  # nine at most
     if not lengths:
         return runs
-    places = texts.select("key", "words", "hashes", F.posexplode("hashes").alias("start", "_"))
-    spans = F.array(*[F.struct(F.lit(n).alias("n"), F.xxhash64(F.slice("hashes", F.col("start") + 1, n)).alias("print")) for n in lengths])
-    places = places.select("key", "words", "start", F.inline(spans))
-    found = _joined(places, short, "print").where(F.col("n") == F.size("wanted")).where(F.transform(F.slice("words", F.col("start") + 1, F.col("n")), _folded) == F.col("wanted"))
-    return runs.union(found.select("key", "member", "start", (F.col("start") + F.col("n")).alias("stop")))
+    places, word = _neighbours(texts, WINDOW - 1, "key")
+    part = lambda n: F.when(F.col("start") + n <= F.col("words"), F.xxhash64(*word[:n]))
+    spans = places.select("key", "start", F.inline(F.array(*[F.struct(F.lit(n).alias("n"), part(n).alias("whole")) for n in lengths])))
+    return runs.union(_joined(spans, short, ["n", "whole"]).select("key", "member", "start", (F.col("start") + F.col("n")).alias("stop")))
 
 
 def _members(benchmark: DataFrame) -> DataFrame:

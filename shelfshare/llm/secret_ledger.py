@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from shelfshare.llm.storage import fresh_path, materialised
+from shelfshare.llm.storage import fresh_path, materialised, once
 
 REDACTED = "[secret]"
 
@@ -59,12 +59,13 @@ def _matches(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     and the matches themselves.
     """
     tag = {r: F.lit(f"{r.kind}:{r.version}") for r in rules}
-    found = texts.select("blob", "text", *[F.when(~F.array_contains("seen", tag[r]), F.regexp_extract_all("text", F.lit(r.pattern), F.lit(0))).alias(r.kind) for r in rules])
+    hits = F.struct(*[F.when(~F.array_contains("seen", tag[r]), F.regexp_extract_all("text", F.lit(r.pattern), F.lit(0))).alias(r.kind) for r in rules])
+    found = texts.select("blob", "text", once(hits, "hits")).select("blob", "text", "hits.*")
     kinds = [
         F.when(F.size(r.kind) > 0, F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), F.lit(r.confirm).cast("string").alias("confirm"), F.col(r.kind).alias("hits"), F.split("text", r.pattern, -1).alias("gaps")))
         for r in rules
     ]
-    rows = found.select("blob", F.explode(F.array_compact(F.array(*kinds))).alias("k")).select("blob", "k.kind", "k.version", "k.confirm", F.posexplode(F.arrays_zip("k.hits", "k.gaps")).alias("n", "m")).where("m.hits is not null")
+    rows = found.select("blob", F.explode(F.array(*kinds)).alias("k")).where("k is not null").select("blob", "k.kind", "k.version", "k.confirm", F.posexplode(F.arrays_zip("k.hits", "k.gaps")).alias("n", "m")).where("m.hits is not null")
     rows = rows.select("blob", "kind", "version", "confirm", "n", F.col("m.hits").alias("hit"), F.length("m.hits").cast("long").alias("length"), F.length("m.gaps").cast("long").alias("gap"))
     order = Window.partitionBy("blob", "kind").orderBy("n")
     stop = F.sum(F.col("gap") + F.col("length")).over(order)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfshare.sources.store import checkpoint_dir
 
@@ -23,3 +24,13 @@ def materialised(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def once(value: Column, name: str) -> Column:
+    """A column for ``select`` that computes ``value`` once per row.
+
+    Spark moves filters on a computed column below the projection that
+    computes it and so computes it again for every mention in the filter.
+    Filters do not move below an ``inline``, which costs little for one row.
+    """
+    return F.inline(F.array(F.struct(value.alias(name))))
