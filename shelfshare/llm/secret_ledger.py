@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from shelfshare.llm.storage import fresh_path, materialised, once
 
 REDACTED = "[secret]"
+MAX_BROADCAST_SPANS = 1 << 17  # places sent to every task; more are joined by a shuffle
 
 
 @dataclass(frozen=True)
@@ -143,13 +144,17 @@ def report(docs: DataFrame, ledger: Ledger, rules: tuple[Rule, ...] = RULES, bas
 def redacted(docs: DataFrame, ledger: Ledger, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret replaced by a mark, and ``n_chars`` brought up to date.
 
-    Overlapping and touching findings become one mark. All rows stay.
+    Overlapping and touching findings become one mark. All rows stay. The
+    places are sent to the texts as long as they are few, so that the texts
+    need not move.
     """
     before = Window.partitionBy("blob").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     found = ledger.scan(docs, rules).withColumn("open", F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True)).cast("int"))
     found = found.withColumn("part", F.sum("open").over(Window.partitionBy("blob").orderBy("start", "stop")))
-    spans = found.groupBy("blob", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    spans = materialised(spans.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("__spans")).withColumnRenamed("blob", "__blob"), "secret-spans")
+    places = materialised(found.groupBy("blob", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop")), "secret-places")
+    spans = places.groupBy(F.col("blob").alias("__blob")).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("__spans"))
+    if places.count() <= MAX_BROADCAST_SPANS:
+        spans = F.broadcast(spans)
     joined = docs.withColumn("__blob", blob(docs["text"])).join(spans, "__blob", "left")
     size = F.size("__spans")
     from_ = lambda i: F.when(i == 0, 0).otherwise(F.get("__spans", i - 1)["stop"])
