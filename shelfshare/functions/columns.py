@@ -99,12 +99,18 @@ def mean_hundredths(total: str | Column, count: str | Column) -> Column:
 def is_json(c: str | Column) -> Column:
     """True when the text is exactly one JSON document (white space around it allowed).
 
-    The variant parser checks the document; wrapping the text in brackets and
-    asking for a one-element array also rejects text after the document.
+    The text is read as the only element of an array and as the only value of
+    an object. Text after the document could close one of the two early, but
+    never both. Repeated keys are allowed, as the JSON grammar has them. The
+    reader also takes single quotes and bare control characters inside
+    strings; what is left without the proper strings shows those.
     """
     text = col(c)
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.try_parse_json(text).isNotNull() & F.coalesce(one, F.lit(False))
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"d":'), text, F.lit("}")))) == 1
+    plain = r"[^\"\\\x00-\x1F]*+"
+    rest = F.regexp_replace(text, rf'"{plain}(?:\\.{plain})*+"', "0")
+    return F.coalesce(element & value & ~rest.rlike("[\"']"), F.lit(False))
 
 
 def strip_space(c: str | Column) -> Column:
@@ -112,13 +118,18 @@ def strip_space(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
 
 
+def lower_simple(c: str | Column) -> Column:
+    """Lower case letter by letter: without the final form of Σ, and İ as a plain i."""
+    return F.lower(F.translate(col(c), "Σİ", "σi"))
+
+
 def fold_name(c: str | Column) -> Column:
     """Trim, lower-case and read 'ё' as 'е', to compare titles loosely."""
-    return F.replace(F.lower(strip_space(c)), F.lit("ё"), F.lit("е"))
+    return F.replace(lower_simple(strip_space(c)), F.lit("ё"), F.lit("е"))
 
 
 def fold_email(c: str | Column) -> Column:
-    return F.lower(strip_space(c))
+    return lower_simple(strip_space(c))
 
 
 def sorted_join(value: str | Column, tiebreak: str | Column, sep: str) -> Column:

@@ -39,6 +39,6 @@ def ledger_latest_state(db: Mapping[str, DataFrame]) -> DataFrame:
 
 def wishlist_upsert(db: Mapping[str, DataFrame]) -> DataFrame:
     """One current wish per (member, title): the latest row, then the larger count (NULL lowest)."""
-    w = db["users_wishlists"].withColumn("_count", F.coalesce(F.col("wish_count").cast("long"), F.lit(-1)))
+    w = db["users_wishlists"].withColumn("_count", F.coalesce(F.col("wish_count").cast("long"), F.lit(-(2**31) - 1)))
     merged = latest_per_key(w, ["id_users", "id_books"], ["updated_at", "_count", "created_at"])
     return merged.drop("_count")

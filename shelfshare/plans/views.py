@@ -194,4 +194,4 @@ def user_comment_report(db: Mapping[str, DataFrame], user_ids: DataFrame | None
     )
     both = header.withColumn("_h", F.lit(0)).unionByName(rows.withColumn("_h", F.lit(1)))
     merged = both.groupBy("user_id", "comments", "book", "book_author").agg(F.min("_h").alias("_h"))
-    return merged.sortWithinPartitions("user_id", "_h", "comments", "book").drop("_h")
+    return merged.orderBy("user_id", "_h", "comments", "book").drop("_h")

@@ -15,12 +15,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfshare.operators.integrity import CHECKED_TABLES, column_rules, key_sets
 from shelfshare.plans.requests import checked_requests
 from shelfshare.sources.schemas import FOREIGN_KEYS, KEYS, TABLES
-from shelfshare.sources.store import MARKER, concurrently, write_table
+from shelfshare.sources.store import concurrently, new_version, publish, write_table
 from shelfshare.sources.tables import read_table
 
 SUMMARY_SCHEMA = "table_name string, rows_read long, rows_written long, rows_rejected long"
@@ -64,34 +63,23 @@ def load_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load every table from ``source`` and publish a clean snapshot at ``target``.
 
     Tables are read strictly: a stored schema that differs from the declared
-    one fails the job before anything is written. Each table is checked and
-    written once, split by status into ``target/<table>.parquet/status=clean``
-    (the clean table) and ``status=rejected`` (the quarantine, with the
-    reasons of each row). The marker that publishes the snapshot is written
-    after the last table. Every write replaces its target, so a rerun writes
-    the same snapshot. Returns ``table_name, rows_read, rows_written, rows_rejected``.
+    one fails the job before anything is written. Each run writes a version
+    folder of its own. Its ``<table>.parquet`` folders hold the clean rows and
+    ``quarantine/<table>.parquet`` the rejected ones with their reasons. The
+    version is published after the last table; until then readers keep the
+    one before. Returns ``table_name, rows_read, rows_written, rows_rejected``.
     """
     raw = {t: read_table(spark, source, t, strict=True) for t in TABLES}
+    version = new_version(target)
 
     def load(t: str) -> tuple[str, int, int, int]:
-        checked = reasons_of(t, raw[t].distinct(), raw)
-        status = F.when(F.size("_reasons") == 0, F.lit("clean")).otherwise(F.lit("rejected"))
-        path = f"{target}/{t}.parquet"
-        checked.withColumn("status", status).sortWithinPartitions(*KEYS[t]).write.mode("overwrite").partitionBy("status").parquet(path)
-        layout = T.StructType([*checked.schema.fields, T.StructField("status", T.StringType())])
-        counts = dict(spark.read.schema(layout).parquet(path).groupBy("status").count().collect())
-        return (t, raw[t].count(), counts.get("clean", 0), counts.get("rejected", 0))
+        checked = write_table(reasons_of(t, raw[t].distinct(), raw), f"{version}/checked/{t}.parquet")
+        clean = F.size("_reasons") == 0
+        kept = write_table(checked.where(clean).drop("_reasons"), f"{version}/{t}.parquet", KEYS[t])
+        rejected = write_table(checked.where(~clean), f"{version}/quarantine/{t}.parquet", KEYS[t])
+        return (t, raw[t].count(), kept.count(), rejected.count())
 
     summary = concurrently([lambda t=t: load(t) for t in TABLES])
-    result = spark.createDataFrame(summary, SUMMARY_SCHEMA)
-    write_table(result.coalesce(1), f"{target}/summary.parquet")
-    result.coalesce(1).write.mode("overwrite").json(f"{target}/{MARKER}")
-    return spark.read.parquet(f"{target}/summary.parquet")
-
-
-def clean_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A clean table of a published snapshot, with its declared columns."""
-    from shelfshare.sources.schemas import SCHEMAS
-
-    df = spark.read.schema(SCHEMAS[table]).parquet(f"{target}/{table}.parquet/status=clean")
-    return df.select(*SCHEMAS[table].fieldNames())
+    result = write_table(spark.createDataFrame(summary, SUMMARY_SCHEMA).coalesce(1), f"{version}/summary.parquet")
+    publish(spark, target, version)
+    return result

@@ -7,22 +7,28 @@ lost executors. Only a local-mode session without a checkpoint directory gets
 a fresh temporary folder.
 
 Every write replaces its own target, so a rerun after a stop writes the same
-result. A snapshot is a folder with one sub-folder per table and a
-``_published`` marker that is written only after every table is complete;
-readers take a snapshot only when the marker is there.
+result. A snapshot is written to a version folder of its own, with one
+sub-folder per table, and then named in the ``_published`` list beside the
+versions. Readers take the version named last, so a write that stops halfway
+leaves the snapshot before it in place.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.shelfshare.outputDir"
+MARKER = "_published"
+PUBLISHED = "at double, version string"
 # Independent Spark jobs a writer submits at once (for example one per table).
 CONCURRENT_JOBS = 4
 
@@ -40,7 +46,6 @@ def concurrently(tasks: Iterable[Callable[[], R]], workers: int = CONCURRENT_JOB
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
         return list(pool.map(lambda t: t(), tasks))
-MARKER = "_published"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -89,31 +94,51 @@ def write_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = (), partiti
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_version(path: str) -> str:
+    """A folder under ``path`` for the next version of a snapshot."""
+    return f"{path}/version-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` the one that readers of the snapshot at ``path`` take."""
+    row = spark.createDataFrame([(time.time(), version.rpartition("/")[2])], PUBLISHED)
+    row.coalesce(1).write.mode("append").json(f"{path}/{MARKER}")
+
+
+def published_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the snapshot's version published last, None if there is none."""
+    if not exists(spark, f"{path}/{MARKER}"):
+        return None
+    last = spark.read.schema(PUBLISHED).json(f"{path}/{MARKER}").agg(F.max_by("version", "at")).first()[0]
+    return f"{path}/{last}" if last else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_snapshot(
     db: Mapping[str, DataFrame],
     path: str,
     sort_keys: Mapping[str, tuple[str, ...]] | None = None,
     partition_by: Mapping[str, tuple[str, ...]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Write every table of ``db`` under ``path``, then publish the snapshot.
+    """Write every table of ``db`` as a new version under ``path``, then publish it.
 
     ``sort_keys`` and ``partition_by`` give per-table file layouts (see ``write_table``).
     """
     spark = next(iter(db.values())).sparkSession
-    names = list(db)
+    names, version = list(db), new_version(path)
     sorts, parts = sort_keys or {}, partition_by or {}
-    tasks = [lambda n=n: write_table(db[n], f"{path}/{n}.parquet", sorts.get(n, ()), parts.get(n, ())) for n in names]
+    tasks = [lambda n=n: write_table(db[n], f"{version}/{n}.parquet", sorts.get(n, ()), parts.get(n, ())) for n in names]
     written = dict(zip(names, concurrently(tasks)))
-    spark.createDataFrame([(n,) for n in db], "table_name string").coalesce(1).write.mode("overwrite").json(f"{path}/{MARKER}")
+    publish(spark, path, version)
     return written
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(f"{path}/{MARKER}").take(1)
-        return True
-    except Exception:
-        return False
+    return published_version(spark, path) is not None
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -56,3 +56,55 @@ def test_partitioned_snapshot_prunes(spark):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert one_day.count() == req.where(F.col("day") == F.lit("2021-03-02").cast("date")).count()
+
+
+def test_a_loaded_snapshot_holds_the_clean_rows_only(spark, tmp_path):
+    from shelfshare.sources.snapshot import load_snapshot
+    from shelfshare.sources.store import new_version, published_version
+
+    target = str(tmp_path / "snapshot")
+    summary = {r.table_name: r for r in load_snapshot(spark, data_dir("sf0.001"), target).collect()}
+    version = published_version(spark, target)
+    tables = Tables(spark, version)
+    assert {t: tables[t].count() for t in summary} == {t: r.rows_written for t, r in summary.items()}
+    assert any(r.rows_rejected for r in summary.values())
+    # A later write that stops before it is published leaves this version in place.
+    tables["books"].limit(1).write.parquet(new_version(target) + "/books.parquet")
+    assert published_version(spark, target) == version
+
+
+def test_json_and_letter_case(spark):
+    from pyspark.sql import functions as F
+
+    from shelfshare.functions.columns import fold_email, is_json
+
+    good = ['{"a":1,"a":2}', ' {"city": "Y"} ', "null", '"it\'s"', '{"q":"a\\"b"}', "[1,\n2]"]
+    bad = ['{"city":"Y"}] junk', '{"a":1} junk', "", "{'a':1}", '"a\tb"', "1,2", '{"a":1', "[1,]"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r.ok for r in rows.select(is_json("t").alias("ok")).collect()] == [True] * len(good) + [False] * len(bad)
+    names = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",), ("İ",)], "t string")
+    assert [r.t for r in names.select(fold_email(F.col("t")).alias("t")).collect()] == ["οδοσ", "οδοσ", "i"]
+
+
+def test_a_missing_wish_count_is_the_lowest(spark):
+    from datetime import datetime
+
+    from shelfshare.plans.merges import wishlist_upsert
+
+    at = datetime(2021, 1, 1)
+    wishes = spark.createDataFrame([(1, 2, None, at, at), (1, 2, -5, at, at)], "id_users long, id_books long, wish_count int, created_at timestamp, updated_at timestamp")
+    assert wishlist_upsert({"users_wishlists": wishes}).first().wish_count == -5
+
+
+def test_report_rows_of_a_member_stay_together(spark):
+    from shelfshare.plans.views import user_comment_report
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = user_comment_report(Tables(spark, data_dir("sf0.001"))).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    starts = [i for i, r in enumerate(rows) if i == 0 or r.user_id != rows[i - 1].user_id]
+    assert len(starts) == len({r.user_id for r in rows})
+    assert all(rows[i].comments.startswith("Пользователь: ") and rows[i].book.startswith("ID: ") for i in starts)
