@@ -44,10 +44,17 @@ PATTERNS = {
     "name": rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, GENDER), key=len, reverse=True))})\.?[ ]{WORD}+(?:[ -]{WORD}+)?",
 }
 DETECT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+NUMBER_START = re.compile(r"\d[\d .()-]{5}")
 
 
 def detected(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, stop, kind, value) of each entity. A name's value leaves out its title."""
+    """(start, stop, kind, value) of each entity. A name's value leaves out its title.
+
+    Texts without an @, a long number or a title, which is most of them, are
+    passed over by much quicker searches.
+    """
+    if "@" not in text and not NUMBER_START.search(text) and not any(title in text for title in GENDER):
+        return
     for match in DETECT.finditer(text):
         kind, start, stop = match.lastgroup, match.start(), match.end()
         if kind == "name":
