@@ -141,9 +141,10 @@ def duplicate_keys(db: Mapping[str, DataFrame], tables: Sequence[str] = CHECKED_
 
 def dangling(db: Mapping[str, DataFrame], table: str, column: str, parent: str) -> DataFrame:
     """``value, n_rows``: non-NULL references of ``table.column`` with no parent row."""
-    child = db[table].distinct().where(F.col(column).isNotNull())
     parents = db[parent].select(F.col("id").alias(column))
-    return child.join(parents, column, "left_anti").groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+    # Few rows have no parent, so only those are compared as whole rows.
+    lost = db[table].where(F.col(column).isNotNull()).join(parents, column, "left_anti").distinct()
+    return lost.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
 
 
 def orphan_references(db: Mapping[str, DataFrame]) -> DataFrame:

@@ -79,10 +79,20 @@ def reservation_decisions(db: Mapping[str, DataFrame], reserves: DataFrame, chun
     return w.select("request_id", "accepted", "reason")
 
 
-def admit_reservations(db: Mapping[str, DataFrame]) -> DataFrame:
-    """``request_id, accepted, reason`` for every valid reserve request."""
+def refusing(decisions: DataFrame) -> DataFrame:
+    """``decisions`` that fail the job which reads them if any request is refused."""
+    error = F.raise_error(F.concat(F.lit("request "), F.col("request_id").cast("string"), F.lit(": "), F.col("reason")))
+    return decisions.withColumn("accepted", F.when(F.col("accepted"), F.lit(True)).otherwise(error.cast("boolean")))
+
+
+def admit_reservations(db: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+    """``request_id, accepted, reason`` for every valid reserve request.
+
+    With ``strict`` a refused request fails the job.
+    """
     reserves = checkpointed(valid_requests(db, ["reserve"]).select("request_id", "ts", "user_id", "copy_id"))
-    return reservation_decisions(db, reserves)
+    decided = reservation_decisions(db, reserves)
+    return refusing(decided) if strict else decided
 
 
 def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour", by_round: bool = False) -> DataFrame:
@@ -120,7 +130,11 @@ def pickup_decisions(db: Mapping[str, DataFrame], moves: DataFrame, chunk_unit:
     return w.where(F.col("kind") == "take").select("request_id", "user_id", "ts", "accepted", "reason")
 
 
-def admit_pickups(db: Mapping[str, DataFrame]) -> DataFrame:
-    """``request_id, accepted, reason`` for every valid take request."""
+def admit_pickups(db: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+    """``request_id, accepted, reason`` for every valid take request.
+
+    With ``strict`` a refused request fails the job.
+    """
     moves = checkpointed(valid_requests(db, ["take", "donate"]).select("request_id", "ts", "user_id", "kind"))
-    return pickup_decisions(db, moves).select("request_id", "accepted", "reason")
+    decided = pickup_decisions(db, moves).select("request_id", "accepted", "reason")
+    return refusing(decided) if strict else decided

@@ -262,13 +262,13 @@ def copies_per_publisher(db: Mapping[str, DataFrame], on_shelf_only: bool = Fals
 
 def users_without_wishes(db: Mapping[str, DataFrame]) -> DataFrame:
     u = db["users"]
-    w = db["users_wishlists"].select(F.col("id_users").alias("id"))
+    w = db["users_wishlists"].select(F.col("id_users").alias("id")).distinct()
     return u.join(w, "id", "left_anti").select(display_name().alias("user_name"), F.col("id").alias("user_id"))
 
 
 def empty_categories(db: Mapping[str, DataFrame]) -> DataFrame:
     c = db["categories"]
-    links = db["books_categories"].select(F.col("id_categories").alias("id"))
+    links = db["books_categories"].select(F.col("id_categories").alias("id")).distinct()
     return c.join(links, "id", "left_anti").select("name_category", "id")
 
 
@@ -373,14 +373,14 @@ def top_rated_author(db: Mapping[str, DataFrame], k: int = 1, scale: str = "as_w
 
 
 def titles_without_copies(db: Mapping[str, DataFrame]) -> DataFrame:
-    ledger = db["books_on_stock"].select(F.col("id_books").alias("id"))
+    ledger = db["books_on_stock"].select(F.col("id_books").alias("id")).distinct()
     return db["books"].join(ledger, "id", "left_anti").select("id", "name_book")
 
 
 def titles_without_authors(db: Mapping[str, DataFrame]) -> DataFrame:
     """Titles with no link to an existing author, with their number of dangling links."""
     links = db["books_authors"].distinct()
-    authored = links.join(db["authors"].select(F.col("id").alias("id_authors")), "id_authors", "left_semi").select(F.col("id_books").alias("id"))
+    authored = links.join(db["authors"].select(F.col("id").alias("id_authors")), "id_authors", "left_semi").select(F.col("id_books").alias("id")).distinct()
     n_links = links.groupBy(F.col("id_books").alias("id")).agg(F.count(F.lit(1)).alias("n_links"))
     return (
         db["books"]
@@ -402,6 +402,7 @@ def inactive_members(db: Mapping[str, DataFrame]) -> DataFrame:
         .unionByName(db["books_rating"].select(F.col("id_users").alias("id")))
         .unionByName(db["exchange_requests"].select(F.col("user_id").alias("id")))
         .where(F.col("id").isNotNull())
+        .distinct()  # a member with very many rows is one row per task before the shuffle
     )
     return db["users"].join(seen, "id", "left_anti").select(F.col("id").alias("user_id"), "registred_at")
 

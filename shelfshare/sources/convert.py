@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfshare.functions.columns import AS_OF, ntz
-from shelfshare.sources.schemas import BOOK_DEFAULTS, SCHEMAS
+from shelfshare.sources.schemas import DEFAULTS, SCHEMAS
 
-# Declared defaults per table for columns a load may omit; audit times default to the load time.
-DEFAULTS: dict[str, dict[str, object]] = {"books": BOOK_DEFAULTS}
+# These default to the load time.
 AUDIT_COLUMNS = ("created_at", "updated_at", "registred_at")
 
 

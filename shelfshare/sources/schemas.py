@@ -134,5 +134,13 @@ JSON_COLUMNS: dict[str, tuple[str, ...]] = {
 # Valid request kinds of the exchange desk.
 REQUEST_KINDS: tuple[str, ...] = ("donate", "reserve", "unreserve", "take")
 
-# Declared defaults of the title table, used when a load omits the column.
-BOOK_DEFAULTS: dict[str, object] = {"name_book": "Без названия", "publish_year": 0, "book_count": 0}
+# Declared defaults per table, used when a load omits the column.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "categories": {"name_category": "Прочее"},
+    "authors": {"last_name": "", "first_name": ""},
+    "publishers": {"name_publisher": "Неизвестно"},
+    "users": {"last_name": "Неизвестно", "first_name": "Неизвестно", "books_count": 0},
+    "books": {"name_book": "Без названия", "publish_year": 0, "book_count": 0},
+    "users_wishlists": {"wish_count": 1},
+    "books_rating": {"rating": "Normal"},
+}

@@ -16,6 +16,7 @@ leaves the snapshot before it in place.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import time
 import uuid
@@ -58,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfshare-ckpt-"))
     return sc.getCheckpointDir()

@@ -168,3 +168,21 @@ def test_default_flags_and_caller_set_change_time(spark):
     plain = spark.createDataFrame([(1, "Z"), (2, "b")], "id long, first_name string")
     got = {r.id: (r.first_name, r.updated_at) for r in update_rows(users, plain, ["id"], dt.datetime(2021, 3, 1)).collect()}
     assert got[1] == ("Z", dt.datetime(2021, 3, 1)) and got[2] == ("b", T0)
+
+
+def test_every_table_has_its_declared_defaults(spark):
+    at = dt.datetime(2021, 3, 1)
+    ids = spark.range(1)
+    filled = lambda table, column: convert.apply_defaults(ids, table, at).first()[column]
+    assert [filled("users", c) for c in ("last_name", "first_name", "books_count", "updated_at")] == ["Неизвестно", "Неизвестно", 0, at]
+    assert (filled("users_wishlists", "wish_count"), filled("books_rating", "rating")) == (1, "Normal")
+    assert (filled("categories", "name_category"), filled("publishers", "name_publisher"), filled("authors", "first_name")) == ("Прочее", "Неизвестно", "")
+
+
+def test_a_refused_request_can_fail_the_job(spark):
+    from shelfshare.plans.admission import refusing
+
+    rows = "request_id long, accepted boolean, reason string"
+    assert refusing(spark.createDataFrame([(1, True, None)], rows)).count() == 1
+    with pytest.raises(Exception, match="request 2: no points"):
+        refusing(spark.createDataFrame([(1, True, None), (2, False, "no points")], rows)).collect()
