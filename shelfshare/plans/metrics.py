@@ -144,6 +144,20 @@ def member_flows(db: Mapping[str, DataFrame]) -> DataFrame:
     return moves.groupBy("user_id").agg(F.sum("d").cast("long").alias("donated"), F.sum("t").cast("long").alias("taken"))
 
 
+def standing(db: Mapping[str, DataFrame], ids: DataFrame) -> DataFrame:
+    """``user_id, balance, open``: donated minus taken copies, not floored, and open
+    reservations of the members in ``ids``; members whom the ledger does not name are left out."""
+    waits = ~F.col("reserved_by").eqNullSafe(F.col("received_by"))
+    roles = F.array(
+        F.struct(F.col("received_from").alias("user_id"), F.lit(1).alias("balance"), F.lit(0).alias("open")),
+        F.struct(F.col("received_by").alias("user_id"), F.lit(-1).alias("balance"), F.lit(0).alias("open")),
+        F.struct(F.when(waits, F.col("reserved_by")).alias("user_id"), F.lit(0).alias("balance"), F.lit(1).alias("open")),
+    )
+    named = ledger(db, "received_from", "received_by", "reserved_by").select(F.explode(roles).alias("r")).select("r.*")
+    named = named.where("user_id IS NOT NULL").join(ids.select("user_id").distinct(), "user_id", "left_semi")
+    return named.groupBy("user_id").agg(F.sum("balance").alias("balance"), F.sum("open").alias("open"))
+
+
 def user_balances(db: Mapping[str, DataFrame]) -> DataFrame:
     """``user_id, balance`` (donated minus taken, not floored) for every users row."""
     users = db["users"].select(F.col("id").alias("user_id"))
