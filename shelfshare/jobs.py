@@ -10,6 +10,7 @@ and return a reader of what they wrote.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from pyspark.sql import types as T
 from shelfshare.operators import integrity
 from shelfshare.functions.columns import AS_OF
 from shelfshare.operators.update import update_rows
-from shelfshare.plans import admission, approx, batch, catalog, learning, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views
+from shelfshare.plans import admission, approx, batch, catalog, learning, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views, walk
 from shelfshare.sources import convert, snapshot
 from shelfshare.streaming import requests as streams
+from shelfshare.sources.schemas import SCHEMAS
 from shelfshare.sources.store import MARKER, run_dir, write_snapshot, write_table
 from shelfshare.sources.tables import Tables
 
@@ -312,7 +314,8 @@ def export_catalog_by_category(spark: SparkSession, path: str) -> DataFrame:
     version = uuid.uuid4().hex
     target = f"{out}/versions/{version}"
     rows = catalog.catalog_by_category(db)
-    rows.write.partitionBy("id_categories").parquet(target)
+    # A rebalance gathers each category's rows and splits the large categories.
+    rows.hint("rebalance", "id_categories").write.partitionBy("id_categories").parquet(target)
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{out}/{MARKER}")
     layout = T.StructType([f for f in rows.schema.fields if f.name != "id_categories"] + [rows.schema["id_categories"]])
     written = spark.read.schema(layout).parquet(target)
@@ -427,55 +430,62 @@ def sql_function_surface(spark: SparkSession, path: str) -> DataFrame:
 # Whole request batches
 
 
+def _apply(spark: SparkSession, db: Mapping[str, DataFrame], valid: DataFrame, out: str) -> DataFrame:
+    """Decide ``valid`` requests, write the snapshot after them, and return their outcomes."""
+    decided = write_table(walk.decide(db, valid), out + "/outcomes.parquet", ("request_id",))
+    after = batch.apply_outcomes(db, decided, AS_OF)
+    write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
+    return decided
+
+
 def apply_ledger_updates(spark: SparkSession, path: str) -> DataFrame:
     """Decide and apply the log's reservations, cancellations and pickups; write the new snapshot.
 
-    Pickups are admitted on balances that include the log's donations, as in
-    ``admit_pickups``; the donated copies themselves are appended by
-    ``apply_donations`` or ``apply_request_batch``.
+    Donations are left to ``apply_donations``: members spend the points that
+    the ledger shows.
     """
     db = _db(spark, path)
-    valid = requests.valid_requests(db)
-    outcomes = batch.decide(db, valid)
-    out = run_dir(spark, "apply_ledger_updates", path)
-    outcomes = write_table(outcomes, out + "/outcomes.parquet", ("request_id",))
-    after = batch.apply_outcomes(db, outcomes.where(F.col("kind") != "donate"), AS_OF, donations=False)
-    write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
-    return outcomes
+    valid = requests.valid_requests(db, requests.COPY_KINDS)
+    return _apply(spark, db, valid, run_dir(spark, "apply_ledger_updates", path)).select(batch.OUTCOME_COLUMNS)
 
 
-def apply_request_batch(spark: SparkSession, path: str, request_path: str | None = None) -> DataFrame:
+def apply_request_batch(spark: SparkSession, path: str, request_path: str | None = None, strict: bool = False) -> DataFrame:
     """Whole batch: read a request file, drop redeliveries, quarantine invalid requests,
     decide and apply every kind in order, refresh counters and write the new snapshot.
 
     ``request_path`` is a Parquet file or folder of requests; by default the
     snapshot's own request table. Returns every request's outcome, quarantined
-    ones included.
+    ones included. With ``strict`` the job fails and writes nothing if any
+    statement would be refused on the ledger as it stands.
     """
     db = _db(spark, path)
     if request_path is not None:
-        from shelfshare.sources.schemas import SCHEMAS
-
         db = dict(db, exchange_requests=spark.read.schema(SCHEMAS["exchange_requests"]).parquet(request_path))
+    if strict:
+        walk.check_statements(db, requests.valid_requests(db), strict=True)
     out = run_dir(spark, "apply_request_batch", path, request_path)
     checked = requests.checked_requests(db)
     quarantine = write_table(checked.where(F.col("reason").isNotNull()), out + "/quarantine.parquet", ("request_id",))
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    outcomes = write_table(batch.decide(db, valid), out + "/outcomes.parquet", ("request_id",))
-    after = batch.apply_outcomes(db, outcomes, AS_OF, donations=True)
-    write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
-    rejected = quarantine.select(*[c for c in batch.OUTCOME_COLUMNS if c not in ("outcome", "reason")], F.lit("quarantined").alias("outcome"), "reason")
-    return outcomes.unionByName(rejected)
+    decided = _apply(spark, db, checked.where(F.col("reason").isNull()).drop("reason"), out)
+    rejected = quarantine.withColumn("outcome", F.lit("quarantined"))
+    return decided.select(batch.OUTCOME_COLUMNS).unionByName(rejected.select(batch.OUTCOME_COLUMNS))
 
 
 def settle_requests_in_rounds(spark: SparkSession, path: str) -> DataFrame:
-    """Decide the log in rounds until no request is deferred; each request's final outcome and round."""
+    """Decide the log in passes until no request waits for an earlier one; each request's final outcome and pass.
+
+    A pass decides all chunks of the log side by side. Chunks that an earlier
+    chunk's outcome changes are decided again in the next one.
+    """
     db = _db(spark, path)
-    out = run_dir(spark, "settle_requests_in_rounds", path)
-    outcomes = write_table(batch.settle_in_rounds(db, requests.valid_requests(db)), out + "/outcomes.parquet", ("request_id",))
-    after = batch.apply_outcomes(db, outcomes, AS_OF, donations=True)
-    write_snapshot({n: after[n] for n in ("books_on_stock", "books", "users")}, out + "/snapshot", {"books_on_stock": ("id",)})
-    return outcomes
+    decided = _apply(spark, db, requests.valid_requests(db), run_dir(spark, "settle_requests_in_rounds", path))
+    return decided.select(*batch.OUTCOME_COLUMNS, "round")
+
+
+def check_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each statement of the request log would pass alone on the current ledger."""
+    db = _db(spark, path)
+    return walk.check_statements(db, requests.valid_requests(db))
 
 
 # Learning from wishes and ratings

@@ -25,15 +25,8 @@ from shelfshare.sources.store import checkpointed
 NO_POINTS = "no_points"
 
 
-def request_order(by_round: bool = False) -> list[Column]:
-    first = [F.col("round").asc()] if by_round else []
-    return [*first, F.col("ts").asc(), F.col("request_id").asc()]
-
-
-def chunk_of(ts: str = "ts", unit: str = "hour", by_round: bool = False) -> Column:
-    """The scan chunk of a request: its time truncated to ``unit`` (after its round, if any)."""
-    t = F.date_trunc(unit, F.col(ts))
-    return F.struct(F.col("round"), t) if by_round else t
+def request_order() -> list[Column]:
+    return [F.col("ts").asc(), F.col("request_id").asc()]
 
 
 def opening_holds(db: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,23 +43,22 @@ def opening_allowance(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def reservation_walk(
-    reserves: DataFrame, holds: DataFrame, allowance: DataFrame, chunk_unit: str = "hour", by_round: bool = False
+    reserves: DataFrame, holds: DataFrame, allowance: DataFrame, chunk_unit: str = "hour"
 ) -> DataFrame:
     """Decide ``reserves`` (request_id, ts, user_id, copy_id) in order per member.
 
     A request is a repeat, accepted without counting, when ``holds`` already
     pairs the copy with the member or the member named it in an earlier
     reserve request. The member's k-th counting request is accepted when k is
-    at most their ``allowance``. With ``by_round`` the requests are walked by
-    their ``round`` column first. Returns the requests with ``counts``,
-    ``accepted`` and ``reason``.
+    at most their ``allowance``. Returns the requests with ``counts``, ``accepted``
+    and ``reason``.
     """
-    order = request_order(by_round)
+    order = request_order()
     r = reserves.join(holds.select("copy_id", "user_id").distinct().withColumn("_held", F.lit(True)), ["copy_id", "user_id"], "left")
-    at = F.struct(*([F.col("round")] if by_round else []), F.col("ts"), F.col("request_id"))
+    at = F.struct("ts", "request_id")
     firsts = reserves.groupBy("user_id", "copy_id").agg(F.min(at).alias("_first"))
     r = r.join(firsts, ["user_id", "copy_id"]).withColumn("_is_first", at == F.col("_first"))
-    r = r.withColumn("counts", F.col("_is_first") & F.col("_held").isNull()).withColumn("_chunk", chunk_of(unit=chunk_unit, by_round=by_round))
+    r = r.withColumn("counts", F.col("_is_first") & F.col("_held").isNull()).withColumn("_chunk", F.date_trunc(chunk_unit, "ts"))
     r = running_sums(r, ["user_id"], "_chunk", order, {"_k": F.col("counts").cast("long")})
     r = r.join(allowance.select("user_id", F.col("allowance").alias("_allow")), "user_id", "left")
     ok = ~F.col("counts") | (F.col("_k") <= F.coalesce("_allow", F.lit(0)))
@@ -95,7 +87,7 @@ def admit_reservations(db: Mapping[str, DataFrame], strict: bool = False) -> Dat
     return refusing(decided) if strict else decided
 
 
-def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour", by_round: bool = False) -> DataFrame:
+def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     """Decide the takes among ``moves`` (request_id, ts, user_id, kind in take/donate).
 
     ``start`` holds ``user_id, balance``: the opening balance, not floored
@@ -106,11 +98,11 @@ def pickup_walk(moves: DataFrame, start: DataFrame, chunk_unit: str = "hour", by
     accepted exactly when ``S`` does not fall below min(0, every earlier
     ``S``): the refused takes are the steps where the walk would go below zero.
     Returns every move with ``accepted`` (donations are always accepted) and
-    ``reason``. With ``by_round`` the moves are walked by their ``round`` first.
+    ``reason``.
     """
-    order = request_order(by_round)
+    order = request_order()
     m = moves.join(start.select("user_id", F.col("balance").alias("_r0")), "user_id", "left")
-    m = m.withColumn("_chunk", chunk_of(unit=chunk_unit, by_round=by_round))
+    m = m.withColumn("_chunk", F.date_trunc(chunk_unit, "ts"))
     m = running_sums(
         m,
         ["user_id"],

@@ -1,9 +1,9 @@
 """Where jobs write, and how a snapshot is published.
 
 Outputs go under one root folder. The root is the session setting
-``spark.shelfshare.outputDir`` when given, else a folder inside the session's
-checkpoint directory, which on a cluster is the shared folder that survives
-lost executors. Only a local-mode session without a checkpoint directory gets
+``spark.shelfshare.outputDir`` when given, else a folder inside
+``spark.checkpoint.dir``, which on a cluster is the shared folder that survives
+lost executors, and which later sessions find again. Only a local-mode session without a checkpoint directory gets
 a fresh temporary folder.
 
 Every write replaces its own target, so a rerun after a stop writes the same
@@ -69,7 +69,8 @@ def output_root(spark: SparkSession) -> str:
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/shelfshare-output"
+    # Spark adds a folder of the session's own to the checkpoint folder it is given.
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/shelfshare-output"
 
 
 def run_dir(spark: SparkSession, job: str, *inputs: object) -> str:
