@@ -141,6 +141,17 @@ def member_groups(inter: DataFrame, groups: int = 20, rank: int = 8, seed: int =
     return grouped.join(users.withColumnRenamed("u", "_u"), grouped["u"] == F.col("_u")).select(F.col("id").alias("id_users"), "group")
 
 
+def ranked_lists(lists: DataFrame) -> DataFrame:
+    """``group, id_books, score`` with the title's ``rank`` in its group, best score first.
+
+    All lists are numbered in one distributed sort, so that a group's list,
+    which may be the whole shelf, need not fit into one task.
+    """
+    placed = consecutive_ids(lists, 0, [F.col("group").asc(), F.col("score").desc(), F.col("id_books").asc()], name="place")
+    first = placed.groupBy("group").agg(F.min("place").alias("first"))
+    return placed.join(F.broadcast(first), "group").select("group", "id_books", "score", (F.col("place") - F.col("first") + 1).alias("rank"))
+
+
 def recommend_titles(db: Mapping[str, DataFrame], k: int = 10, groups: int = 20, seed: int = 7) -> DataFrame:
     """Up to ``k`` titles per member: on the shelf, favoured by similar members, new to the member.
 
@@ -163,7 +174,7 @@ def recommend_titles(db: Mapping[str, DataFrame], k: int = 10, groups: int = 20,
     per_group = interest.groupBy("group", "id_books").agg(F.sum("strength").alias("score"))
     overall = interest.groupBy("id_books").agg(F.sum("strength").alias("score")).withColumn("group", F.lit(-1))
     lists = per_group.unionByName(overall)
-    ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(F.col("score").desc(), F.col("id_books").asc())))
+    ranked = ranked_lists(lists)
     own = inter.groupBy("id_users").agg(F.count(F.lit(1)).alias("own"))
     wanted = members.join(own, "id_users", "left").select(
         "id_users", "group", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("own", F.lit(0)))).alias("rank")

@@ -83,3 +83,14 @@ def test_suggestions_follow_taste_groups(spark):
             total += 1
     assert same >= 0.9 * total
     assert total >= 0.8 * k * len(users)
+
+
+def test_lists_are_ranked_across_partitions(spark):
+    rnd = random.Random(8)
+    rows = [(g, b, float(rnd.randint(0, 5))) for g, n in ((-1, 300), (0, 1), (3, 40)) for b in range(n)]
+    want = {}
+    for g, b, score in sorted(rows, key=lambda r: (r[0], -r[2], r[1])):
+        want[g, b] = sum(1 for key in want if key[0] == g) + 1
+    lists = spark.createDataFrame(rows, "group int, id_books long, score double")
+    assert {(r.group, r.id_books): r["rank"] for r in learning.ranked_lists(lists).collect()} == want
+    assert learning.ranked_lists(lists.limit(0)).count() == 0
