@@ -40,23 +40,21 @@ def _neighbours(hashed: DataFrame, size: int, *keep: str) -> tuple[DataFrame, li
     return rows, [F.col("next")[str(n)] for n in range(size)]
 
 
-def _windows(hashed: DataFrame, *keep: str) -> DataFrame:
-    """Every window's place ``start``, its fingerprint ``print`` and the hash of all its words.
+def _fingerprinted(hashed: DataFrame, *keep: str) -> tuple[DataFrame, Column]:
+    """Every window's place ``start`` and fingerprint ``print``, and a column for the hash of all its words.
 
     The ten hashes of a window stand side by side in one row, so each 5-gram
     is hashed from plain columns.
     """
     rows, word = _neighbours(hashed, WINDOW, *keep)
-    rows = rows.where(F.col("start") <= F.col("words") - WINDOW)
     grams = [F.xxhash64(*word[n : n + GRAM]) for n in range(WINDOW - GRAM + 1)]
-    return rows.select(*keep, "start", F.least(*grams).alias("print"), F.xxhash64(*word).alias("whole"))
+    return rows.where(F.col("start") <= F.col("words") - WINDOW).withColumn("print", F.least(*grams)), F.xxhash64(*word)
 
 
-def _joined(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """Join with a broadcast of ``wanted``, in passes of at most MAX_BROADCAST_ROWS rows."""
+def _parts(wanted: DataFrame, key: str) -> list[DataFrame]:
+    """``wanted`` in parts of about MAX_BROADCAST_ROWS rows, equal keys together."""
     passes = -(-wanted.count() // MAX_BROADCAST_ROWS) or 1
-    parts = [wanted if passes == 1 else wanted.where(F.pmod(F.xxhash64(*keys), F.lit(passes)) == n) for n in range(passes)]
-    return reduce(DataFrame.union, [rows.join(F.broadcast(p), keys) for p in parts])
+    return [wanted if passes == 1 else wanted.where(F.pmod(F.xxhash64(key), F.lit(passes)) == n) for n in range(passes)]
 
 
 def shared_runs(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -68,8 +66,16 @@ def shared_runs(docs: DataFrame, items: DataFrame) -> DataFrame:
     ten words. A member of fewer words is one window by itself.
     """
     texts, tests = _hashed(docs, "key"), materialised(_hashed(items, "member"), "benchmark-words")
-    wanted = materialised(_windows(tests, "member").select("member", "print", "whole").distinct(), "benchmark-prints")
-    runs = _joined(_windows(texts, "key"), wanted, ["print", "whole"]).select("key", "member", "start", (F.col("start") + WINDOW).alias("stop"))
+    windows, whole = _fingerprinted(tests, "member")
+    wanted = materialised(windows.select("member", "print", whole.alias("whole")).distinct(), "benchmark-prints")
+    windows, whole = _fingerprinted(texts, "key")
+
+    def extended(part: DataFrame) -> DataFrame:
+        """Windows with a fingerprint of the benchmark, and of these the ones that agree in every word."""
+        hits = windows.join(F.broadcast(part.select("print").distinct()), "print", "left_semi")
+        return hits.withColumn("whole", whole).join(F.broadcast(part), ["print", "whole"])
+
+    runs = reduce(DataFrame.union, map(extended, _parts(wanted, "print"))).select("key", "member", "start", (F.col("start") + WINDOW).alias("stop"))
 
     short = tests.where(F.size("hashes").between(1, WINDOW - 1)).select("member", F.size("hashes").alias("n"), F.xxhash64("hashes").alias("whole"))
     lengths = sorted(r[0] for r in short.select("n").distinct().collect())  # nine at most
@@ -78,7 +84,8 @@ def shared_runs(docs: DataFrame, items: DataFrame) -> DataFrame:
     places, word = _neighbours(texts, WINDOW - 1, "key")
     part = lambda n: F.when(F.col("start") + n <= F.col("words"), F.xxhash64(*word[:n]))
     spans = places.select("key", "start", F.inline(F.array(*[F.struct(F.lit(n).alias("n"), part(n).alias("whole")) for n in lengths])))
-    return runs.union(_joined(spans, short, ["n", "whole"]).select("key", "member", "start", (F.col("start") + F.col("n")).alias("stop")))
+    found = reduce(DataFrame.union, [spans.join(F.broadcast(part), ["n", "whole"]) for part in _parts(short, "whole")])
+    return runs.union(found.select("key", "member", "start", (F.col("start") + F.col("n")).alias("stop")))
 
 
 def _members(benchmark: DataFrame) -> DataFrame:
