@@ -33,7 +33,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """A corpus-sized mixture that repeats no source more than four times, as ids in training order."""
+    """A mixture that uses every document and repeats no source more than four times, as ids in training order."""
     return mixing.mixture(read(spark, folder, "documents").select("doc_id", "source", "text")).select("doc_id", "source", "epoch", "position")
 
 

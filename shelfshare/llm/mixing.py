@@ -3,7 +3,8 @@
 A source's natural weight is its share of all tokens. Raising the shares to an
 exponent below 1 and normalising lifts small sources. The exponent is found by
 narrowing an interval until the mixture has the wanted entropy, or is as even
-as a limit on repetition allows. Each source is cut into blocks by a hash; the
+as a limit on repetition allows. Unless a budget is set, the mixture is as large
+as it must be to hold every source in full. Each source is cut into blocks by a hash; the
 mixture takes whole passes over a source's blocks and then, in the order of a
 keyed permutation, as many more as its budget holds.
 """
@@ -27,17 +28,19 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def exponent(sources: DataFrame, budget: float, max_repeats: float | None = None, entropy: float | None = None) -> tuple[float, float]:
-    """The exponent that meets the target, and the sum that normalises its weights.
+def exponent(sources: DataFrame, budget: float | None = None, max_repeats: float | None = None, entropy: float | None = None) -> tuple[float, float]:
+    """The exponent that meets the target, and the budget over the sum that normalises its weights.
 
     ``sources`` has a column ``share`` that sums to 1 and ``budget`` is the
-    mixture's size as a multiple of all tokens. ``entropy`` asks for that share
+    mixture's size as a multiple of all tokens; None gives the largest source,
+    which is repeated least, exactly one pass. ``entropy`` asks for that share
     of the entropy of an even mixture (0 to 1); ``max_repeats`` for the most
     even mixture that repeats no source more often. A target out of reach
     gives the nearest exponent between 0 (even) and 1 (natural).
     """
     low, high = 0.0, 1.0
-    n, least = sources.agg(F.count("*"), F.min("share")).first()
+    n, least, most = sources.agg(F.count("*"), F.min("share"), F.max("share")).first()
+    scale = lambda a, norm: most ** (1 - a) if budget is None else budget / norm
     for _ in range(NARROWINGS):
         trials = [low + (high - low) * i / (TRIALS - 1) for i in range(TRIALS)]
         sums = sources.agg(*[F.sum(F.pow("share", F.lit(a))) for a in trials], *[F.sum(F.pow("share", F.lit(a)) * F.log("share")) for a in trials]).first()
@@ -45,18 +48,20 @@ def exponent(sources: DataFrame, budget: float, max_repeats: float | None = None
             if entropy is not None:
                 reached = math.log(sums[i]) - a * sums[TRIALS + i] / sums[i] <= entropy * math.log(n)
             else:
-                reached = budget * least ** (a - 1) / sums[i] <= max_repeats
+                reached = scale(a, sums[i]) * least ** (a - 1) <= max_repeats
             if reached:
                 break
         low, high = trials[max(i - 1, 0)], trials[i]
-    return high, sums[i]
+    return high, scale(high, sums[i])
 
 
-def mixture(docs: DataFrame, budget: float = 1.0, max_repeats: float | None = 4.0, entropy: float | None = None, seed: int = 0) -> DataFrame:
+def mixture(docs: DataFrame, budget: float | None = None, max_repeats: float | None = 4.0, entropy: float | None = None, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that make up the mixture, each as often as it is used.
 
-    ``budget`` is the mixture's size in tokens as a multiple of the corpus.
-    Adds ``epoch`` (pass over the source, from 0) and ``position`` (0 to 1);
+    ``budget`` is the mixture's size in tokens as a multiple of the corpus. By
+    default every row is used at least once, and small sources are repeated up
+    to ``max_repeats`` times; a budget that is set may leave out rows of large
+    sources. Adds ``epoch`` (pass over the source, from 0) and ``position`` (0 to 1);
     sorting by ``position`` gives an order in which every stretch holds the
     sources at their weights. Equal columns of the input are replaced. Rows
     without a source form a source of their own; sources without any token
@@ -73,8 +78,10 @@ def mixture(docs: DataFrame, budget: float = 1.0, max_repeats: float | None = 4.
     if not total:
         return docs.withColumns({"epoch": F.lit(0), "position": F.lit(0.0)}).limit(0)
     shares = sizes.withColumn("share", F.col("size") / F.lit(float(total)))
-    power, norm = exponent(shares, budget, max_repeats, entropy)
-    quotas = shares.withColumn("quota", F.lit(budget * total / norm) * F.pow("share", F.lit(power)))
+    power, scale = exponent(shares, budget, max_repeats, entropy)
+    quota = F.lit(scale * total) * F.pow("share", F.lit(power))
+    # Rounding must not cost the largest source its last block.
+    quotas = shares.withColumn("quota", F.greatest(quota, F.col("size").cast("double")) if budget is None else quota)
 
     passes = blocks.join(quotas, name).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor(F.col("quota") / F.col("size")).cast("int"))))
     order = Window.partitionBy(name, "epoch").orderBy(F.xxhash64(F.lit(seed), name, "epoch", block), block)

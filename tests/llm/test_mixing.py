@@ -44,6 +44,14 @@ def test_natural_weights_use_every_row_once(docs):
     assert got.count() == 3750 and got.select("source", "doc_id").distinct().count() == 3750
 
 
+def test_every_row_is_used_by_default(spark):
+    sizes = {"large": 1900, **{f"s{i}": 200 for i in range(19)}}
+    docs = spark.createDataFrame([(f"{s}-{i}", "some words here", s) for s, n in sizes.items() for i in range(n)], "doc_id string, text string, source string")
+    uses = mixing.mixture(docs).groupBy("source", "doc_id").count().groupBy("source").agg(F.count("*").alias("rows"), F.sum("count").alias("uses"), F.max("count").alias("most")).collect()
+    assert {r.source: r.rows for r in uses} == sizes
+    assert all(r.most <= 4 for r in uses) and all(r.uses == 1900 if r.source == "large" else abs(r.uses - 800) <= 4 for r in uses)
+
+
 def test_odd_rows(spark, docs):
     rows = [(1, None, "a"), (None, "x y", None), (2, "x", "b"), (2, "x", "b"), (3, "", "")]
     odd = spark.createDataFrame(rows, "doc_id long, text string, source string")
