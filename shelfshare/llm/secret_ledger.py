@@ -34,6 +34,19 @@ class Rule:
     version: int = 1
 
 
+# A private key reaches from its first line to its last one. If that is missing, it
+# reaches as far as the text looks like base64: long runs, padded ones and whole
+# lines, with line breaks also written as \n. Possessive repeats keep long keys
+# from exhausting the stack.
+KEY_GAP = r"""(?:[\s"'>]|\\[nr])++"""
+KEY_END = r"""(?=["',]*+(?:\s*+\z|\x20*+[\r\n]|\\[nr]))"""
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{KEY_GAP}(?:Proc-Type|DEK-Info):\x20*+[A-Za-z0-9,-]++)*+"
+    rf"(?:{KEY_GAP}(?:[A-Za-z0-9+/]{{20,}}+=*+|[A-Za-z0-9+/]++={{1,2}}+|(?<=[\r\n]|\\[nr])[A-Za-z0-9+/]++{KEY_END}))*+)"
+)
+
 RULES = (
     Rule(
         "assign",
@@ -42,7 +55,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 

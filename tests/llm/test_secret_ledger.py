@@ -40,6 +40,29 @@ def test_places_of_all_kinds(spark, tmp_path):
     assert got[5].spans.startswith("private_key:0:31,") and got[0].n_assign == 3
 
 
+def test_private_keys_are_found_whole(spark, tmp_path):
+    # Made-up keys.
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIEab+/" * 8] * 3 + ["Qz09"]
+    body = "\n".join(lines)
+    keys = [
+        f"{first}\n{body}\n{last}",
+        f"{first}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}\n{last}",
+        f"{first}\n{body}",
+        f"{first}\nProc-Type: 4,ENCRYPTED\n\n{body}",
+        f"{first} {' '.join(lines[:3])} Qz0=",
+        "\\n".join([first, *lines, last]),
+        "\\n".join([first, *lines]),
+        f"{first}\n" + "\n".join(lines[:1] * 20000) + f"\n{last}",
+        first,
+    ]
+    docs = frame(spark, [f"before {k}\nand after - {first}" for k in keys])
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    got = {r.doc_id: r.spans for r in secret_ledger.report(docs, ledger).collect()}
+    assert [f"private_key:7:{7 + len(k)}" in got[i].split(",") for i, k in enumerate(keys)] == [True] * len(keys)
+    assert {r.text for r in secret_ledger.redacted(docs, ledger).collect()} == {"before [secret]\nand after - [secret]"}
+
+
 def test_only_new_texts_and_rules_are_scanned(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     old, new = Rule("word", "a+"), Rule("word", "b+", version=2)
