@@ -60,7 +60,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag in HIDDEN_TAGS and tag in RAW:
+        elif tag in HIDDEN_TAGS and tag in RAW and not (tag == "svg" and match[3].endswith("/")):  # of these, only svg can close itself
             end = RAW[tag].search(page, at)
             at = end.end() if end else len(page)
         elif tag == "head" or tag in VOID or match[3].endswith("/"):

@@ -18,6 +18,12 @@ def test_held_out_layouts():
     assert right / total > 0.98
 
 
+def test_text_after_an_empty_drawing_is_kept():
+    texts = lambda page: [text for _, text, _ in html_text.blocks(page)]
+    assert texts("<p>One.</p><svg class='icon'/><p>Two.</p><svg><text>no</text></svg><p>Three.</p><svg /><p>Four.</p>") == ["One.", "Two.", "Three.", "Four."]
+    assert texts("<script src='x'/>var a;</script><p>One.</p>") == ["One."]
+
+
 def test_text_of_pages(spark):
     body = "<h1>A &amp; B</h1><p>Some <b>bold</b>\n text&nbsp;here.<p>More words in the second paragraph.<br>And a line.</p>"
     page = f"<!DOCTYPE html><html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/x'>Home</a></li></ul></nav><article>{body}</article><div class='comments'><p>Nice post, thanks!</p></div><footer>&copy; 2020</footer>"
