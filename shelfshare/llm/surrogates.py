@@ -2,9 +2,10 @@
 
 Each detected value gets a replacement drawn from a keyed hash: an address for
 an address, a number of the same format with valid check digits, a name of the
-same script and, after a title, of the same gender. Equal values get equal
-replacements everywhere, so references stay together. Replacements that
-coincide with each other or with a real value are drawn again.
+same script and, if any title tells it, of the same gender. Equal values get
+equal replacements everywhere, and a family name gets the same one with and
+without a first name, so references stay together. Replacements that coincide
+with each other or with a real value are drawn again.
 """
 
 from __future__ import annotations
@@ -91,21 +92,32 @@ def _checked(digits: list[int]) -> list[int]:
     return [*digits[:-1], -total % 10]
 
 
-def _name(draw: Iterator[int], value: str, gender: str) -> str:
-    script = "cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"
-    pick = lambda options: options[next(draw) % len(options)]
-    family = lambda: "".join(pick(SYLLABLES[script]) for _ in range(5)).capitalize()
-    first = FIRST_NAMES[script, gender or "mf"[next(draw) % 2]]
-    parts = re.split(r"([ -])", value)
-    return family() if len(parts) == 1 else pick(first) + parts[1] + family()
+def drawn_parts(kind: str, value: str) -> list[tuple[str, str, str]]:
+    """(type, kind, value) of all that is drawn for an entity.
+
+    A name has a given part, drawn for the whole name, and a family name, drawn
+    by itself, or one for each half of a double name.
+    """
+    if not kind.startswith("name"):
+        return [(kind, kind, canonical(kind, value))]
+    given, _, family = value.rpartition(" ")
+    return [("given", "given" + kind[4:], value)] * bool(given) + [("family", "family", half) for half in family.split("-")]
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of a value: same kind, length, separators and letter case."""
+    """The replacement of a value: same kind, length, separators and letter case.
+
+    Names become longer with the attempts, so that there are always enough.
+    """
     same = canonical(kind, value)
     draw = _draws(key, kind[:4], same, attempt)
-    if kind.startswith("name"):
-        return _name(draw, value, kind[4:])
+    if kind == "family" or kind.startswith("given"):
+        script = "cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"
+        pick = lambda options: options[next(draw) % len(options)]
+        if kind == "family":
+            return "".join(pick(SYLLABLES[script]) for _ in range(5 + attempt // 8)).capitalize()
+        first = FIRST_NAMES[script, kind[5:] or "mf"[next(draw) % 2]]
+        return "-".join(pick(first) for _ in range(1 + attempt // 8))
     if kind == "ip":
         return ".".join(str(next(draw) % 254 + 1) for _ in range(4))
     if kind == "email":
@@ -120,20 +132,34 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     return re.sub(r"\d", lambda _: str(next(left)), value)
 
 
+def replacement(key: bytes, kind: str, value: str, settled: dict[tuple[str, str], tuple[str, int]]) -> str:
+    """The replacement of an entity; ``settled`` has kind and attempt of parts that differ from the first draw."""
+    parts = [(t, *settled.get((t, v), (k, 0)), v) for t, k, v in drawn_parts(kind, value)]
+    if not kind.startswith("name"):
+        return surrogate(key, kind, value, parts[0][2])
+    given = [surrogate(key, k, v, a) for t, k, a, v in parts if t == "given"]
+    return " ".join([*given, "-".join(surrogate(key, k, v, a) for t, k, a, v in parts if t == "family")])
+
+
 def _entities(docs: DataFrame) -> DataFrame:
-    """Distinct (kind, value) pairs of a corpus, in canonical form."""
+    """Distinct (type, value) pairs of a corpus, in canonical form.
+
+    A name that is seen with several titles, which is ``mixed``, gets one gender.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {(kind[:4] if kind.startswith("name") else kind, kind, canonical(kind, value)) for text in batch["text"] if text for _, _, kind, value in detected(text)}
+            found = {part for text in batch["text"] if text for _, _, kind, value in detected(text) for part in drawn_parts(kind, value)}
             yield pd.DataFrame(sorted(found), columns=["type", "kind", "value"])
 
-    return docs.select("text").mapInPandas(find, "type string, kind string, value string").groupBy("type", "value").agg(F.min("kind").alias("kind"))
+    return docs.select("text").mapInPandas(find, "type string, kind string, value string").groupBy("type", "value").agg(F.max("kind").alias("kind"), (F.min("kind") != F.max("kind")).alias("mixed"))
 
 
 def collisions(docs: DataFrame, key: bytes) -> DataFrame:
     """Values whose first replacement is taken, with the attempt that is free.
 
+    Names seen with several titles are listed too. The type of a given name
+    ends in its gender. Given names need to differ within a family only.
     Two values collide if their replacements are equal, and a replacement
     must not be a value that occurs itself. All but the smallest of the
     colliding values are drawn again until none collide.
@@ -142,7 +168,8 @@ def collisions(docs: DataFrame, key: bytes) -> DataFrame:
     def drawn(kind: Column, value: Column, attempt: Column) -> Column:
         @F.pandas_udf("string")
         def draw(kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.Series:
-            return pd.Series([canonical(k, surrogate(key, k, v, a)) for k, v, a in zip(kinds, values, attempts)], dtype="object")
+            new = [canonical(k, surrogate(key, k, v, a)) for k, v, a in zip(kinds, values, attempts)]
+            return pd.Series([f"{n}\n{v.rpartition(' ')[2]}" if k.startswith("given") else n for k, v, n in zip(kinds, values, new)], dtype="object")
 
         return draw(kind, value, attempt)
 
@@ -153,9 +180,9 @@ def collisions(docs: DataFrame, key: bytes) -> DataFrame:
         first = named.groupBy("type", "new").agg(F.min("value").alias("first"))
         judged = named.join(first, ["type", "new"]).join(real, ["type", "new"], "left")
         again = F.col("real").isNotNull() | (F.col("value") != F.col("first"))
-        values = materialised(judged.select("type", "value", "kind", (F.col("attempt") + again.cast("int")).alias("attempt"), again.alias("again")), "entities")
+        values = materialised(judged.select("type", "value", "kind", "mixed", (F.col("attempt") + again.cast("int")).alias("attempt"), again.alias("again")), "entities")
         if values.where("again").isEmpty():
-            return values.where("attempt > 0").select("type", "value", "attempt")
+            return values.where("attempt > 0 or mixed").select(F.col("kind").alias("type"), "value", "attempt")
         values = values.drop("again")
 
 
@@ -163,13 +190,13 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal data replaced, and ``n_replaced``, the entities per text.
 
     Texts without personal data, empty and NULL ones stay as they are. Only
-    values that had to be drawn again are sent to the tasks; more than
+    values that ``collisions`` lists are sent to the tasks; more than
     MAX_COLLISIONS of them stop the job, as that calls for longer surrogates.
     """
     taken = collisions(docs, key).limit(MAX_COLLISIONS + 1).collect()
     if len(taken) > MAX_COLLISIONS:
         raise ValueError("too many surrogates collide")
-    attempts = {(t, v): a for t, v, a in taken}
+    settled = {("given" if t.startswith("given") else t, v): (t, a) for t, v, a in taken}
 
     @F.pandas_udf("text string, n int")
     def replace(texts: pd.Series) -> pd.DataFrame:
@@ -177,8 +204,7 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
         for text in texts:
             parts, at, n = [], 0, 0
             for start, stop, kind, value in detected(text or ""):
-                attempt = attempts.get((kind[:4] if kind.startswith("name") else kind, canonical(kind, value)), 0)
-                parts += [text[at:start], surrogate(key, kind, value, attempt)]
+                parts += [text[at:start], replacement(key, kind, value, settled)]
                 at, n = stop, n + 1
             out.append(("".join(parts) + text[at:] if n else text, n))
         return pd.DataFrame(out, columns=["text", "n"])

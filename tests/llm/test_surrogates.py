@@ -27,6 +27,20 @@ def test_kinds_shapes_and_references(spark):
     assert surrogates.pseudonymised(docs.limit(0), KEY).count() == 0
 
 
+def test_names_stay_together_under_all_titles(spark):
+    # Made-up people.
+    texts = ["Dr Weber", "Frau Weber", "Dr Anna Weber", "Frau Anna Weber", "Mr John Smith", "Mr Smith", "Frau Weber-Smith"]
+    texts += [f"Mr {first}{letter} Smith" for first in ("Al", "Bo", "Cy") for letter in "abcdefgh"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = dict(surrogates.pseudonymised(docs, KEY).select("doc_id", "text").collect())
+    names = [new[i].partition(" ")[2] for i in range(len(texts))]
+    assert names[0] == names[1] == names[2].split()[1] and names[2] == names[3]
+    assert names[2].split()[0] in surrogates.FIRST_NAMES["latin", "f"]
+    assert names[4].split()[1] == names[5] and names[6] == f"{names[0]}-{names[5]}"
+    smiths = [names[4], *names[7:]]
+    assert len(set(smiths)) == len(smiths) and {n.split()[1] for n in smiths} == {names[5]}
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     values = [f"{i}.{j}.7.9" for i in range(1, 4) for j in range(1, 4)]
     taken = surrogates.surrogate(KEY, "ip", values[0])
