@@ -36,40 +36,67 @@ FIRST_NAMES = {
 }
 SYLLABLES = {"latin": "ba be da de ga ko la le ma mo na ni ra ro sa ta".split(), "cyrillic": "ба бе да де га ко ла ле ма мо на ни ра ро са та".split()}
 WORD = r"[^\W\d_]"
+CAPITAL = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+PARTICLES = "von van der den de di da la le zu".split()
+# Initials and particles may stand before each word of a name.
+NAME_WORD = rf"(?:(?:{CAPITAL}\.)+[ ])*(?:(?:{'|'.join(PARTICLES)})[ ])*{CAPITAL}{WORD}*(?:['’]{CAPITAL}{WORD}*)*"
+ANY_TITLE = rf"(?:{'|'.join(sorted(map(re.escape, GENDER), key=len, reverse=True))})"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])",
+    "other_card": r"(?<![\w.-])(?:3\d{3}[ -]?\d{6}[ -]?\d{4,5}|[3-6]\d{3}(?:[ -]?\d{4}){2,3}[ -]?\d{1,3})(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, GENDER), key=len, reverse=True))})\.?[ ]{WORD}+(?:[ -]{WORD}+)?",
+    # Without a country: area code in brackets, groups of 3-3-4 or 3-3-2-2, or a leading 0 that starts no date.
+    "national_phone": r"(?<![\w+.,/-])(?:(?:[18][ .-]?)?\((?:0\d{1,4}|[2-9]\d{2})\)[ ]?(?=(?:[ .-]?\d){6})\d{2,8}(?:[ .-]?\d{2,4}){0,3}"
+    r"|(?:1[ .-])?[2-9]\d{2}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|(?:8[ -])?\d{3}[ -]\d{3}[ -]\d{2}[ -]\d{2}"
+    r"|(?!\d\d(?P<dash>[ ./-])\d\d(?P=dash)\d{4}(?!\d))0\d{1,4}(?:[ ./-]\d{2,8}){1,5}|(?<!ISBN )(?<!ISBN: )0[1-9]\d{8,10})(?![\w/]|[.,-]\d)",
+    "name": rf"(?<!\w)(?P<titles>(?:{ANY_TITLE}\.?[ ](?:[a-z]{{1,4}}\.[ ]?)*)+)(?P<who>{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})",
 }
 DETECT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 NUMBER_START = re.compile(r"\d[\d .()-]{5}")
 
 
 def detected(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, stop, kind, value) of each entity. A name's value leaves out its title.
+    """(start, stop, kind, value) of each entity, in order. A name's value leaves out its title.
+
+    Where a text names someone with a title, all mentions of the name or a part
+    of it count, also those without a title.
 
     Texts without an @, a long number or a title, which is most of them, are
     passed over by much quicker searches.
     """
     if "@" not in text and not NUMBER_START.search(text) and not any(title in text for title in GENDER):
         return
+    found, mentions = [], {}
     for match in DETECT.finditer(text):
-        kind, start, stop = match.lastgroup, match.start(), match.end()
+        kind, start, stop = next(k for k in PATTERNS if match[k] is not None), match.start(), match.end()
         if kind == "name":
-            title, _, name = match[0].partition(" ")
-            parts = re.split(r"([ -])", name)
-            while parts and not parts[-1][:1].isupper():
-                parts = parts[:-2]
-            if not parts or not parts[0][:1].isupper():
-                continue
-            name = "".join(parts)
-            start = start + len(title) + 1
-            yield start, start + len(name), "name" + GENDER[title.rstrip(".")], name
-        else:
-            yield start, stop, kind, match[0]
+            gender = next(filter(None, (GENDER.get(t.rstrip(".")) for t in match["titles"].split())), "")
+            name = " ".join(w for w in match["who"].split(" ") if w not in PARTICLES)
+            found.append((match.start("who"), stop, "name" + gender, name))
+            given, _, family = name.rpartition(" ")
+            mentions.setdefault(name, ("name" + gender, name))
+            for half in (family, *family.split("-")):
+                mentions.setdefault(half, ("name", half))
+            for word in given.split():
+                mentions.setdefault(word, ("first" + gender, name))
+            continue
+        digits = [int(d) for d in match[0] if d.isdecimal()]
+        if kind == "other_card" and _checked(digits) != digits or kind == "national_phone" and len(digits) < 9:
+            continue
+        found.append((start, stop, {"other_card": "card", "national_phone": "phone"}.get(kind, kind), match[0]))
+    known = sorted((m for m in mentions if len(m.rstrip(".")) > 1), key=len, reverse=True)
+    if known:
+        taken = sorted(found)
+        at = 0
+        for match in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, known))})(?=s?(?!\w))", text):
+            while at < len(taken) and taken[at][1] <= match.start():
+                at += 1
+            if at == len(taken) or match.end() <= taken[at][0]:
+                found.append((match.start(), match.end(), *mentions[match[0]]))
+    yield from sorted(found)
 
 
 def canonical(kind: str, value: str) -> str:
@@ -98,6 +125,8 @@ def drawn_parts(kind: str, value: str) -> list[tuple[str, str, str]]:
     A name has a given part, drawn for the whole name, and a family name, drawn
     by itself, or one for each half of a double name.
     """
+    if kind.startswith("first"):  # a mention by first name only
+        return [("given", "given" + kind[5:], value)]
     if not kind.startswith("name"):
         return [(kind, kind, canonical(kind, value))]
     given, _, family = value.rpartition(" ")
@@ -124,7 +153,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         local, _, domain = value.partition("@")
         swap = lambda c: str(next(draw) % 10) if c.isdigit() else chr((65 if c.isupper() else 97) + next(draw) % 26) if c.isalpha() else c
         return "".join(map(swap, local)) + "@" + "".join(f"{next(draw):02x}" for _ in range(4)) + ".example.org"
-    keep = 1 if kind == "card" else len(same) - 7 if kind == "phone" else 0  # the issuer's digit, the country and area
+    keep = 1 + (len(same) in (14, 15)) if kind == "card" else len(same) - 7 if kind == "phone" else 0  # the issuer's digits, the country and area
     digits = [int(d) if i < keep else next(draw) % 10 for i, d in enumerate(same)]
     if kind == "card" and _checked([int(d) for d in same])[-1] == int(same[-1]):
         digits = _checked(digits)
@@ -135,10 +164,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def replacement(key: bytes, kind: str, value: str, settled: dict[tuple[str, str], tuple[str, int]]) -> str:
     """The replacement of an entity; ``settled`` has kind and attempt of parts that differ from the first draw."""
     parts = [(t, *settled.get((t, v), (k, 0)), v) for t, k, v in drawn_parts(kind, value)]
-    if not kind.startswith("name"):
+    if not kind.startswith(("name", "first")):
         return surrogate(key, kind, value, parts[0][2])
     given = [surrogate(key, k, v, a) for t, k, a, v in parts if t == "given"]
-    return " ".join([*given, "-".join(surrogate(key, k, v, a) for t, k, a, v in parts if t == "family")])
+    family = "-".join(surrogate(key, k, v, a) for t, k, a, v in parts if t == "family")
+    return " ".join(filter(None, [*given, family]))
 
 
 def _entities(docs: DataFrame) -> DataFrame:

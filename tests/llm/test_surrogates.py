@@ -27,6 +27,22 @@ def test_kinds_shapes_and_references(spark):
     assert surrogates.pseudonymised(docs.limit(0), KEY).count() == 0
 
 
+def test_numbers_without_a_country_and_mentions_without_a_title():
+    # Made-up numbers and people.
+    values = lambda text: [(kind, text[a:b]) for a, b, kind, _ in surrogates.detected(text)]
+    phones = ["(555) 123-4567", "030 1234567", "030/1234567", "555-123-4567", "1-555-123-4567", "8 (495) 123-45-67", "01 23 45 67 89", "(030) 1234567", "01711234567", "020 7946 0958"]
+    cards = ["3782 822463 10005", "378282246310005", "30569309025904", "4222222222222", "4111 1111 1111 1111"]
+    assert [values(f"Now {p}, or so.") for p in phones] == [[("phone", p)] for p in phones]
+    assert [values(f"Now {c}.") for c in cards] == [[("card", c)] for c in cards]
+    for other in ("01.02.2020", "01-02-2020 12:30", "1700000000000", "(2019) 123-130", "ISBN 0306406152", "378282246310006", "0.12345678", "2020-01-02 10:11:12"):
+        assert values(f"Now {other}.") == []
+    assert values("id 012-34-5678") == [("national_id", "012-34-5678")]
+    text = "Weber came. Prof. Dr. med. Anna Weber, Herr von Stein and Mr J. O'Neil met; Anna Weber, Anna, Webers Hund, Stein and O'Neil's Steinway."
+    assert [v for _, v in values(text)] == ["Weber", "Anna Weber", "von Stein", "J. O'Neil", "Anna Weber", "Anna", "Weber", "Stein", "O'Neil"]
+    new = [surrogates.replacement(KEY, kind, value, {}) for _, _, kind, value in surrogates.detected(text)]
+    assert new[1] == new[4] == f"{new[5]} {new[0]}" and new[6] == new[0] and new[2] == new[7] and new[3].endswith(" " + new[8])
+
+
 def test_names_stay_together_under_all_titles(spark):
     # Made-up people.
     texts = ["Dr Weber", "Frau Weber", "Dr Anna Weber", "Frau Anna Weber", "Mr John Smith", "Mr Smith", "Frau Weber-Smith"]
