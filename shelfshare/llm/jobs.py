@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.llm import chat, decontaminate, html_text, language, mixing, secret_ledger, simhash, surrogates, topk, urls
+from shelfshare.llm import blocks, chat, decontaminate, hard_negatives, html_text, language, mixing, secret_ledger, simhash, surrogates, topk, urls
 
 URL_RULES = (
     urls.Rule("allow", "com"),
@@ -96,5 +96,19 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth id."""
-    vectors = read(spark, folder, "embeddings").select("vec_id", topk.whole(F.col("embedding")).alias("vector"))
+    vectors = read(spark, folder, "embeddings").select("vec_id", blocks.whole(F.col("embedding")).alias("vector"))
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    One row in seven takes the next label, so that labels and vectors
+    disagree in places, as they do in collected data.
+    """
+    vectors = read(spark, folder, "embeddings").select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        blocks.whole(F.col("embedding"), 256).alias("vector"),
+    )
+    return hard_negatives.mine(vectors, vectors.where("vec_id % 100 = 0"))

@@ -1,92 +1,90 @@
 """Exact search for the vectors with the highest inner product.
 
-The inner product follows from lengths and distance: 2<q,x> = |q|² + |x|² -
-|q-x|². Distances to a set of pivots are computed once for every vector, and
-by the triangle inequality | d(q,p) - d(x,p) | never exceeds |q-x|, so the
-largest of these differences bounds the product from above. Candidates are
-evaluated in the order of their bounds until no bound reaches the k-th best
-product found.
+A table of distances to many pivots bounds every inner product from above.
+By 2<x,p> = |x|² + |p|² - |x-p|² the distances fix where a vector's shadow
+lies in the space that the pivots span. Two vectors are at least as far apart
+as their shadows, and as the lengths of what is left of each, which is the
+largest lower bound that these distances allow. As 2<q,x> = |q|² + |x|² -
+|q-x|², their product is at most that of the shadows plus that of the left
+lengths. Candidates with the best bounds are evaluated first; the k-th best
+product found then rules out every row whose bound lies below it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIVOTS = 16
-BLOCK_ROWS = 8192  # vectors in a block, about
-QUERY_ROWS = 8192  # queries compared with a block at once, about
-STEP = 1024  # candidates evaluated between two looks at the bounds
-SLACK = 1e-4  # of the squared lengths: distances are rounded, and bounds must not be too low
+from shelfshare.llm.blocks import best, compared, matrix
 
+PIVOT_SHARE = 7 / 8  # pivots for each component of a vector
+FIRST = 128  # candidates of a query that are evaluated before the bounds rule out others
+TILE = 1 << 22  # bounds or products held at once
 
-def whole(vector: Column, scale: int = 64) -> Column:
-    """floor(scale * x) of every component, NULL if one is NULL or not finite."""
-    number = lambda x: x.cast("double")
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(number(x)) & (F.abs(number(x)) < float("inf")))
-    return F.when(finite, F.transform(vector, lambda x: F.floor(number(x) * scale)))
 
+def shadows(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """From the distances to the pivots: coordinates in their space, and the length outside it."""
+    square = lambda v: (v**2).sum(axis=1)
+    gram = pivots @ pivots.T
+    table = np.maximum(square(vectors)[:, None] + square(pivots) - 2 * vectors @ pivots.T, 0)  # squared distances
+    products = (square(vectors)[:, None] + square(pivots) - table) / 2
+    strength, axes = np.linalg.eigh(gram)
+    real = strength > 1e-6 * max(strength[-1], 1e-300)
+    inside = products @ (axes[:, real] / np.sqrt(strength[real]))
+    outside = np.sqrt(np.maximum(square(vectors) - square(inside), 0))
+    return np.column_stack([inside, outside])
 
-def _search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, pivots: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """The k best rows of one block for each query: (query id, id, score)."""
-    far = lambda v: np.sqrt(np.maximum((pivots**2).sum(1)[:, None] + (v**2).sum(1) - 2 * pivots @ v.T, 0)).astype(np.float32)
-    row_far, query_far = far(rows), far(queries)
-    row_len, query_len = (rows**2).sum(1), (queries**2).sum(1)
-    out = []
-    for q, own, own_far, own_len in zip(queries, query_ids, query_far.T, query_len):
-        gap = np.abs(row_far - own_far[:, None]).max(axis=0).astype(np.float64)
-        bound = (own_len + row_len - gap**2) / 2 + SLACK * (own_len + row_len + 1)
-        bound[ids == own] = -np.inf
-        left = np.nonzero(bound > -np.inf)[0]
-        best_score, best_id = np.empty(0), np.empty(0, np.int64)
-        while len(left):
-            take = min(STEP, len(left))
-            part = np.argpartition(-bound[left], take - 1)
-            now, left = left[part[:take]], left[part[take:]]
-            score, found = np.append(best_score, rows[now] @ q), np.append(best_id, ids[now])
-            order = np.lexsort((found, -score))[:k]
-            best_score, best_id = score[order], found[order]
-            if len(order) == k:
-                left = left[bound[left] >= best_score[-1]]
-        out += [(int(own), int(i), int(s)) for i, s in zip(best_id, best_score)]
-    return out
 
+def search(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The k best rows of each query but its own: query and row numbers, products, and how many products were needed."""
+    width = rows.shape[1]
+    pivots = rows[: max(1, int(width * PIVOT_SHARE))]
+    # The last column adds what rounding to single precision can take from a bound.
+    bounded = lambda v, slack: np.column_stack([shadows(v, pivots), slack * np.linalg.norm(v, axis=1)]).astype(np.float32)
+    row_side, query_side = bounded(rows, 1.0), bounded(queries, (width + 8) * 2.0**-21)
+    first, needed, found = min(max(FIRST, 2 * k), len(rows)), 0, []
+    step = max(1, TILE // max(len(rows), first * width))
+    for at in range(0, len(queries), step):
+        asked = queries[at : at + step]
+        bound = query_side[at : at + step] @ row_side.T
+        bound[query_ids[at : at + step, None] == ids] = -np.inf
+        top = np.argpartition(bound, len(rows) - first, axis=1)[:, len(rows) - first :]
+        score = np.einsum("qcw,qw->qc", rows[top], asked)
+        score[np.take_along_axis(bound, top, 1) == -np.inf] = -np.inf
+        least = np.partition(score, first - k, axis=1)[:, first - k] if first >= k else np.full(len(asked), -np.inf)
+        np.put_along_axis(bound, top, -np.inf, 1)
+        q, c = np.nonzero((bound >= least[:, None]) & (bound > -np.inf))
+        late = np.concatenate([np.empty(0)] + [np.einsum("cw,cw->c", rows[c[i : i + TILE // width]], asked[q[i : i + TILE // width]]) for i in range(0, len(q), max(1, TILE // width))])
+        needed += top.size + len(q)
+        q, c, score = np.append(np.repeat(np.arange(len(asked)), first), q), np.append(top.ravel(), c), np.append(score.ravel(), late)
+        good = (score >= least[q]) & (score > -np.inf)
+        q, c, score = q[good], c[good], score[good]
+        order = np.lexsort((ids[c], -score, q))
+        q, c, score = q[order], c[order], score[order]
+        place = np.arange(len(q)) - np.searchsorted(q, q)
+        found.append((q[place < k] + at, c[place < k], score[place < k]))
+    q, c, score = (np.concatenate(x) for x in zip(*found))
+    return q, c, score, needed
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k rows of highest inner product for each query, its own id left out.
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers
     below 2**20 or so. Returns query_id, rank (from 1), vec_id and score; ties
     go to the smaller vec_id. Rows without an id or a vector take no part, a
     repeated row counts once, and vectors of another length than the query's
-    are no candidates. Vectors and queries are dealt into blocks, and each
-    pair of blocks is one task's work; only k rows per query leave it.
+    are no candidates. Other columns are ignored. Only k rows per query leave
+    each pair of blocks.
     """
-    ready = lambda t: t.where("vec_id is not null and vector is not null").select("vec_id", "vector", F.size("vector").alias("width")).distinct()
-    rows, asked = ready(vectors), ready(queries)
-    count, many = rows.count(), asked.count()
-    blocks, parts = -(-count // BLOCK_ROWS) or 1, -(-many // QUERY_ROWS) or 1
-    # Pivots are rows too: those of the smallest hashes.
-    pivots = {}
-    for width, vector in rows.select("width", "vector").orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(PIVOTS).collect():
-        pivots.setdefault(width, []).append(vector)
+    ready = lambda t: t.where("vec_id is not null and size(vector) > 0").select("vec_id", "vector").distinct()
 
-    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for width, part in right.groupby("width"):
-            same = left[left["width"] == width]
-            if len(same):
-                stack = lambda t: np.array(t["vector"].tolist(), dtype=np.float64).reshape(len(t), width)
-                points = np.array(pivots.get(width, [[0] * width]), dtype=np.float64).reshape(-1, width)
-                out += _search(stack(part), part["vec_id"].to_numpy(), stack(same), same["vec_id"].to_numpy(), points, k)
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
+    def compare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        ids, query_ids = rows["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
+        q, c, score, _ = search(matrix(rows), ids, matrix(asked), query_ids, k)
+        return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[c], "score": score.astype(np.int64)})
 
-    deal = lambda n: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = rows.withColumn("block", deal(blocks)).withColumn("part", every(parts))
-    right = asked.withColumn("part", deal(parts)).withColumn("block", every(blocks))
-    found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInPandas(search, "query_id long, vec_id long, score long")
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("n", "b")).select("query_id", (F.col("n") + 1).alias("rank"), "b.vec_id", (-F.col("b.minus")).alias("score"))
+    found = compared(ready(vectors), ready(queries), compare, "query_id long, vec_id long, score long")
+    return best(found, ["query_id"], k).select("query_id", "rank", "vec_id", "score")
