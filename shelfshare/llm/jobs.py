@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.llm import blocks, chat, decontaminate, hard_negatives, html_text, language, mixing, secret_ledger, simhash, surrogates, topk, urls
+from shelfshare.llm import blocks, chat, decontaminate, hard_negatives, html_text, language, mixing, secret_ledger, shingle_sketch, simhash, spelling, surrogates, topk, urls
 
 URL_RULES = (
     urls.Rule("allow", "com"),
@@ -100,15 +100,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
 
 
-def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every hundredth vector.
-
-    One row in seven takes the next label, so that labels and vectors
-    disagree in places, as they do in collected data.
-    """
-    vectors = read(spark, folder, "embeddings").select(
-        "vec_id",
-        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
-        blocks.whole(F.col("embedding"), 256).alias("vector"),
-    )
+def hard_negatives_of_anchors(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the labelled embeddings."""
+    vectors = rows.select("vec_id", "label", blocks.whole(F.col("embedding"), 256).alias("vector"))
     return hard_negatives.mine(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_copies_by_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share four fifths of their pairs of neighbouring words."""
+    return shingle_sketch.near_duplicates(read(spark, folder, "documents"), width=2)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every word of seven letters or more in the texts, with the usual spelling it stands for."""
+    return spelling.variants(spelling.word_counts(docs))
