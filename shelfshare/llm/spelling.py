@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfshare.llm.storage import materialised
 
 GROUPS = 4
-WORDS_AT_ONCE = 1 << 19  # distinct words counted in a task before their counts are passed on
+WORDS_AT_ONCE = 1 << 16  # distinct words counted in a task before their counts are passed on
 # Letters are A-Z, a-z and U+00C0 to U+00FF, a byte each in Latin-1; A-Z become lower case, all else a space.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 192 else 32 for b in range(256))
 
