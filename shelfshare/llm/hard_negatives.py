@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.llm.blocks import best, compared, matrix
+from shelfshare.llm.storage import materialised
 
 EXACT = 1 << 24  # single precision holds all whole numbers up to this one
 TILE = 1 << 22  # scores held at once
@@ -102,7 +103,7 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
 
     close = best(compared(rows, asked, same_label, "anchor_id long, vec_id long, score long"), ["anchor_id"], positives)
     close = close.groupBy("anchor_id").agg(F.collect_list(F.struct("vec_id", "score")).alias("positives"))
-    paired = asked.join(close.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
+    paired = materialised(asked.join(close.withColumnRenamed("anchor_id", "vec_id"), "vec_id"), "positives")
     schema = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
     found = best(compared(rows, paired, other_label, schema), ["anchor_id", "positive_id", "positive_score"], negatives)
     return found.select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
