@@ -140,7 +140,8 @@ def _links(candidates: DataFrame, docs: DataFrame, width: int, percent: int, blo
         a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in zip(*found)) if found else ([], [])
         return pd.DataFrame({"a": a, "b": b})
 
-    ready = placed.select("node", "root", "pack", "blocks", "pair.low", "pair.high").join(texts, "node")
+    # Both sides grow with the corpus, so they are shuffled at every size.
+    ready = placed.select("node", "root", "pack", "blocks", "pair.low", "pair.high").join(texts.hint("merge"), "node")
     return ready.groupBy("pack", F.col("blocks") > 1, "low", "high").applyInPandas(compare, "a long, b long")
 
 
