@@ -25,7 +25,8 @@ PATH_SIZE, WORD_SIZE, HIDDEN = 16, 8, 16
 SIZES = 3
 INPUT = PATH_SIZE + WORD_SIZE + SIZES
 LAYOUTS, PASSES, BATCH = 900, 5, 30  # training pages, rounds over them, pages per step
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*>|[^<]+|<", re.S)
+# Quotes count only right after an equals sign; a stray one does not hide the end of its tag.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?][^>]*>|[^<]+|<", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfshare.llm.storage import materialised
 
-MAX_COLLISIONS = 1 << 20  # values drawn again whose table is sent to every task
+MAX_SENT = 1 << 20  # values drawn again whose table is sent to every task
 TITLES = {
     "m": "Mr Mister Sir Herr Monsieur Señor Sr господин г-н".split(),
     "f": "Mrs Ms Miss Madam Frau Madame Mme Señora Sra госпожа г-жа".split(),
@@ -152,7 +152,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         local, _, domain = value.partition("@")
         swap = lambda c: str(next(draw) % 10) if c.isdigit() else chr((65 if c.isupper() else 97) + next(draw) % 26) if c.isalpha() else c
-        return "".join(map(swap, local)) + "@" + "".join(f"{next(draw):02x}" for _ in range(4)) + ".example.org"
+        # One domain for all who share one; its length follows the old one's.
+        place = same.partition("@")[2]
+        host = _draws(key, "domain", place)
+        return "".join(map(swap, local)) + "@" + "".join(chr(97 + next(host) % 26) for _ in range(max(10, len(place.rpartition(".")[0])))) + ".example.org"
     keep = 1 + (len(same) in (14, 15)) if kind == "card" else len(same) - 7 if kind == "phone" else 0  # the issuer's digits, the country and area
     digits = [int(d) if i < keep else next(draw) % 10 for i, d in enumerate(same)]
     if kind == "card" and _checked([int(d) for d in same])[-1] == int(same[-1]):
@@ -216,28 +219,48 @@ def collisions(docs: DataFrame, key: bytes) -> DataFrame:
         values = values.drop("again")
 
 
+def _settled_rows(docs: DataFrame, row: str, taken: DataFrame) -> DataFrame:
+    """For each row, the entries of ``taken`` that its text needs, as one column ``__settled``."""
+
+    def needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(i, t, v) for i, text in zip(batch[row], batch["text"]) if text for t, v in {(t, v) for _, _, kind, value in detected(text) for t, _, v in drawn_parts(kind, value)}]
+            yield pd.DataFrame(found, columns=[row, "of", "value"]).astype({row: "int64"})
+
+    parts = docs.select(row, "text").mapInPandas(needed, f"{row} long, of string, value string")
+    return parts.join(taken, ["of", "value"]).groupBy(row).agg(F.collect_list(F.struct("of", "value", "type", "attempt")).alias("__settled"))
+
+
 def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal data replaced, and ``n_replaced``, the entities per text.
 
-    Texts without personal data, empty and NULL ones stay as they are. Only
-    values that ``collisions`` lists are sent to the tasks; more than
-    MAX_COLLISIONS of them stop the job, as that calls for longer surrogates.
+    A column ``n_replaced`` of the input is replaced. Texts without personal
+    data, empty and NULL ones stay as they are. Up to MAX_SENT of the values
+    that ``collisions`` lists are sent to every task; a larger table is joined
+    to the texts that hold them, with the same result.
     """
-    taken = collisions(docs, key).limit(MAX_COLLISIONS + 1).collect()
-    if len(taken) > MAX_COLLISIONS:
-        raise ValueError("too many surrogates collide")
-    settled = {("given" if t.startswith("given") else t, v): (t, a) for t, v, a in taken}
+    taken = collisions(docs, key).withColumn("of", F.when(F.col("type").startswith("given"), "given").otherwise(F.col("type")))
+    sent = taken.select("of", "value", "type", "attempt").limit(MAX_SENT + 1).collect()
+    row = "__row"
+    if len(sent) > MAX_SENT:
+        sent = []
+        docs = materialised(docs.withColumn(row, F.monotonically_increasing_id()), "texts")
+        docs = docs.join(_settled_rows(docs, row, taken), row, "left").drop(row)
+    else:
+        docs = docs.withColumn("__settled", F.lit(None).cast("array<struct<of:string,value:string,type:string,attempt:int>>"))
+    everywhere = {(t, v): (k, a) for t, v, k, a in sent}
 
     @F.pandas_udf("text string, n int")
-    def replace(texts: pd.Series) -> pd.DataFrame:
+    def replace(texts: pd.Series, settled: pd.Series) -> pd.DataFrame:
         out = []
-        for text in texts:
+        for text, own in zip(texts, settled):
+            known = everywhere if own is None else {(s["of"], s["value"]): (s["type"], s["attempt"]) for s in own}
             parts, at, n = [], 0, 0
             for start, stop, kind, value in detected(text or ""):
-                parts += [text[at:start], replacement(key, kind, value, settled)]
+                parts += [text[at:start], replacement(key, kind, value, known)]
                 at, n = stop, n + 1
             out.append(("".join(parts) + text[at:] if n else text, n))
         return pd.DataFrame(out, columns=["text", "n"])
 
-    done = docs.withColumn("__new", replace(docs["text"]))
-    return done.withColumns({"text": F.col("__new.text"), "n_replaced": F.col("__new.n")}).drop("__new")
+    done = docs.withColumn("__new", replace(docs["text"], docs["__settled"]))
+    return done.withColumns({"text": F.col("__new.text"), "n_replaced": F.col("__new.n")}).drop("__new", "__settled")

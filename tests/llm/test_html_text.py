@@ -33,3 +33,10 @@ def test_text_of_pages(spark):
     got = dict(pages.select("page_id", html_text.main_text(F.col("html"))).collect())
     assert [got[i] for i in range(1, 6)] == [want, want, "", "", ""]
     assert got[6] == " ".join(["one more line."] * 3000)
+
+
+def test_stray_and_unpaired_quotes_stay_inside_their_tag():
+    # Deliberately broken markup.
+    for tag in ('<p class="a"">', "<p title=don't>", '<p class="a" ">', "<p '>", '<p class=a"b>', '<p title="x > y">', "<p title='it\"s'>", '<p title="open>'):
+        found = html_text.blocks(f"<div>{tag}One two three.</p><p>Four.</p></div>")
+        assert [text for _, text, _ in found] == ["One two three.", "Four."], tag

@@ -64,3 +64,16 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     assert {tuple(r) for r in surrogates.collisions(docs, KEY).collect()} == {("ip", values[0], 1)}
     new = [r.text for r in surrogates.pseudonymised(docs, KEY).collect()]
     assert len(set(new)) == len(new) and not any(taken in t for t in new)
+
+
+def test_many_redrawn_values_are_joined(spark, monkeypatch):
+    # Made-up people and addresses.
+    texts = ["Dr Weber", "Frau Weber", "Dr Anna Weber and 1.1.7.9", None, "", "no data", "ann@big.example.com, BOB@big.example.com", *(f"Mr {a}{b} Smith" for a in "ABCD" for b in "abcdefgh")]
+    docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, n_replaced int")
+    before = dict(surrogates.pseudonymised(docs, KEY).select("doc_id", "text").collect())
+    monkeypatch.setattr(surrogates, "MAX_SENT", 0)
+    after = surrogates.pseudonymised(docs, KEY)
+    assert after.columns == docs.columns
+    assert dict(after.select("doc_id", "text").collect()) == before
+    one, two = re.findall(r"@(\S+?)(?:,|$)", before[6])
+    assert one == two
