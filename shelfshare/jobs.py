@@ -9,6 +9,7 @@ and return a reader of what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping
 
@@ -19,11 +20,11 @@ from pyspark.sql import types as T
 from shelfshare.operators import integrity
 from shelfshare.functions.columns import AS_OF
 from shelfshare.operators.update import update_rows
-from shelfshare.plans import admission, approx, batch, catalog, learning, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views, walk
+from shelfshare.plans import accounts, admission, approx, archive, batch, catalog, learning, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views, walk, wishes
 from shelfshare.sources import convert, snapshot
 from shelfshare.streaming import requests as streams
 from shelfshare.sources.schemas import SCHEMAS
-from shelfshare.sources.store import MARKER, run_dir, write_snapshot, write_table
+from shelfshare.sources.store import MARKER, checkpointed, exists, run_dir, write_snapshot, write_table
 from shelfshare.sources.tables import Tables
 
 
@@ -366,6 +367,45 @@ def update_members(spark: SparkSession, path: str, changes: DataFrame) -> DataFr
     return written.select("id", *[c for c in changes.columns if c != "id"], "updated_at")
 
 
+def merge_duplicate_members(spark: SparkSession, path: str, collation: str | None = accounts.SAME_LETTERS) -> DataFrame:
+    """Merge accounts with equal e-mails and write all changed tables as one snapshot.
+
+    ``collation=None`` compares e-mails exactly. Returns, for every account, the
+    one kept and what it owns now.
+    """
+    db = _db(spark, path)
+    merged = checkpointed(accounts.merged_accounts(db["users"], collation))
+    after = accounts.merge_accounts(db, merged)
+    tables = {n: after[n] for n in dict.fromkeys(["users", *(t for t, _ in accounts.MEMBER_REFERENCES)])}
+    tables["merged_accounts"] = accounts.merge_report(db, after, merged)
+    return write_snapshot(tables, run_dir(spark, "merge_duplicate_members", path, collation))["merged_accounts"]
+
+
+def reserve_wished_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Reserve free copies for those who wish them and write the new ledger; the copies reserved."""
+    db, out = _db(spark, path), run_dir(spark, "reserve_wished_copies", path)
+    reserved = write_table(wishes.reserve_wished_copies(db), out + "/reserved.parquet", ("copy_id",))
+    write_snapshot({"books_on_stock": wishes.with_reservations(db, reserved)["books_on_stock"]}, out + "/snapshot", {"books_on_stock": ("id",)})
+    return reserved
+
+
+# Copies taken and unchanged since before this day are archived.
+ARCHIVE_BEFORE = dt.datetime(2020, 3, 1)
+
+
+def archive_ledger(spark: SparkSession, path: str, before: dt.datetime = ARCHIVE_BEFORE) -> DataFrame:
+    """Archive copies done with; write them, the remaining ledger and the members' carried sums.
+
+    The three tables are published together as one snapshot, so a run that
+    stops halfway changes nothing and can be run again. When ``path`` is itself
+    such a snapshot, its carried sums are added to the new ones. Returns them.
+    """
+    carried = f"{path}/{archive.CARRIED}.parquet"
+    earlier = spark.read.parquet(carried) if exists(spark, carried) else None
+    tables = archive.archive_ledger(_db(spark, path), before, earlier)
+    return write_snapshot(tables, run_dir(spark, "archive_ledger", path, before), {archive.REMAINING: ("id",)})[archive.CARRIED]
+
+
 # Streams over the request feed: each runs until the available input is consumed.
 
 
@@ -427,6 +467,10 @@ def sql_function_surface(spark: SparkSession, path: str) -> DataFrame:
     return sql_surface.sql_function_surface(spark, _db(spark, path))
 
 
+def sql_comment_report(spark: SparkSession, path: str) -> DataFrame:
+    return sql_surface.sql_comment_report(spark, _db(spark, path))
+
+
 # Whole request batches
 
 

@@ -123,14 +123,13 @@ def publisher_attributes(db: Mapping[str, DataFrame]) -> DataFrame:
     types, invalid documents and missing fields give NULL.
     """
     p = db["publishers"]
-    v = F.when(is_json("publisher_information"), F.try_parse_json("publisher_information"))
-    city = F.try_variant_get(v, "$.city", "string")
-    city_type = F.schema_of_variant(F.try_variant_get(v, "$.city", "variant"))
-    founded = F.try_variant_get(v, "$.founded", "int")
-    founded_type = F.schema_of_variant(F.try_variant_get(v, "$.founded", "variant"))
+    valid = is_json("publisher_information")
+    # Only the two fields are read as variants, so keys repeated elsewhere do no harm.
+    fields = F.when(valid, F.from_json("publisher_information", "city variant, founded variant"))
+    typed = lambda name, kind, target: F.when(F.schema_of_variant(fields[name]) == kind, F.try_variant_get(fields[name], "$", target))
     return p.select(
         "id",
-        F.when(F.col("publisher_information").isNotNull(), v.isNotNull()).alias("valid_json"),
-        F.when(city_type == "STRING", city).alias("city"),
-        F.when(founded_type == "BIGINT", founded).alias("founded"),
+        F.when(F.col("publisher_information").isNotNull(), valid).alias("valid_json"),
+        typed("city", "STRING", "string").alias("city"),
+        typed("founded", "BIGINT", "int").alias("founded"),
     )

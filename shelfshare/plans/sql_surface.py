@@ -12,6 +12,11 @@ that read them:
 Each function is a scalar subquery over its metric view. Spark rewrites the
 subquery into a join, so calling a function over a whole table costs one
 join, not one query per row.
+
+``member_comment_report(id)`` is a table function. It returns the member's
+comment report as rows, for one id or, with LATERAL, for each row of a table:
+
+    SELECT u.id, r.* FROM vw_users_information u, LATERAL member_comment_report(u.id) r
 """
 
 from __future__ import annotations
@@ -37,6 +42,18 @@ SELECT c.id, c.name_book, book_rating(c.id) AS rating, book_copies_available(c.i
 FROM vw_books_information c
 """
 
+# Lines per author list in every member's comment report, through the table function.
+COMMENT_LINES_QUERY = """
+SELECT u.id AS user_id, r.book_author, COUNT(*) AS lines
+FROM report_members u, LATERAL member_comment_report(u.id) r
+GROUP BY u.id, r.book_author
+"""
+
+# The same counts from the tables themselves.
+SQL_COMMENT_REPORT_SQL = f"""
+SELECT user_id, book_author, COUNT(*) AS lines FROM ({views.USER_COMMENT_REPORT_SQL}) GROUP BY user_id, book_author
+"""
+
 
 def register(spark: SparkSession, db: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF) -> None:
     """Register the views, metric views and SQL functions in the session."""
@@ -52,9 +69,27 @@ def register(spark: SparkSession, db: Mapping[str, DataFrame], as_of: dt.datetim
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x BIGINT) RETURNS {rtype} "
             f"RETURN (SELECT FIRST({value}) FROM {view} WHERE {key} = x)"
         )
+    register_comment_report(spark, db)
+
+
+def register_comment_report(spark: SparkSession, db: Mapping[str, DataFrame]) -> None:
+    """Register the table function ``member_comment_report``; an unknown or NULL id gives no rows."""
+    views.comment_report_rows(db).createOrReplaceTempView("vw_comment_reports")
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION member_comment_report(member BIGINT) "
+        "RETURNS TABLE (comments STRING, book STRING, book_author STRING) "
+        "RETURN SELECT comments, book, book_author FROM vw_comment_reports WHERE user_id = member"
+    )
 
 
 def sql_function_surface(spark: SparkSession, db: Mapping[str, DataFrame]) -> DataFrame:
     """Register everything and return the catalogue with ratings and shelf counts, through SQL."""
     register(spark, db)
     return spark.sql(SAMPLE_QUERY)
+
+
+def sql_comment_report(spark: SparkSession, db: Mapping[str, DataFrame]) -> DataFrame:
+    """Register the comment report and count its lines per member and author list, through SQL."""
+    register_comment_report(spark, db)
+    db["users"].select("id").createOrReplaceTempView("report_members")
+    return spark.sql(COMMENT_LINES_QUERY)

@@ -167,12 +167,17 @@ def wishlist_digest(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def user_comment_report(db: Mapping[str, DataFrame], user_ids: DataFrame | None = None) -> DataFrame:
-    """For each member, a header row and then their distinct commented titles.
+    """For each member, a header row and then their distinct commented titles, in this order."""
+    return comment_report_rows(db, user_ids).orderBy("user_id", "_h", "comments", "book").drop("_h")
+
+
+def comment_report_rows(db: Mapping[str, DataFrame], user_ids: DataFrame | None = None) -> DataFrame:
+    """The rows of the comment report in no order; ``_h`` is 0 for header rows and 1 for others.
 
     The header reads 'Пользователь: <name>' and 'ID: <id>'. Comment rows carry
     the comment text as stored, the title and its author list; comments on
     missing titles and comments without a writer are left out. Identical rows
-    of one member collapse. Rows are grouped by member, header first.
+    of one member collapse.
     ``user_ids`` (column ``id``) limits the report to some members.
     """
     u = db["users"]
@@ -193,5 +198,4 @@ def user_comment_report(db: Mapping[str, DataFrame], user_ids: DataFrame | None
         .select("user_id", F.col("user_comment").alias("comments"), F.col("name_book").alias("book"), F.col("author").alias("book_author"))
     )
     both = header.withColumn("_h", F.lit(0)).unionByName(rows.withColumn("_h", F.lit(1)))
-    merged = both.groupBy("user_id", "comments", "book", "book_author").agg(F.min("_h").alias("_h"))
-    return merged.orderBy("user_id", "_h", "comments", "book").drop("_h")
+    return both.groupBy("user_id", "comments", "book", "book_author").agg(F.min("_h").alias("_h"))

@@ -93,3 +93,11 @@ def test_json_validity(spark):
     db = dict(small_db(spark), publishers=spark.createDataFrame(rows, SCHEMAS["publishers"]))
     got = {r.id: (r.valid_json, r.city, r.founded) for r in catalog.publisher_attributes(db).collect()}
     assert got == {1: (True, "X", 1990), 2: (False, None, None), 3: (False, None, None), 4: (False, None, None), 5: (True, None, None), 6: (None, None, None)}
+
+
+def test_publisher_json_with_repeated_keys(spark):
+    docs = ['{"a": 1, "a": 2, "city": "Z"}', '{"city": {"x": 1, "x": 2}, "founded": 1990}', '{"founded": 99999999999}', "[1]"]
+    rows = [(i, "P", d) for i, d in enumerate(docs, start=1)]
+    db = dict(small_db(spark), publishers=spark.createDataFrame(rows, SCHEMAS["publishers"]))
+    got = {r.id: (r.valid_json, r.city, r.founded) for r in catalog.publisher_attributes(db).collect()}
+    assert got == {1: (True, "Z", None), 2: (True, None, 1990), 3: (True, None, None), 4: (True, None, None)}
