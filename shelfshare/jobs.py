@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from shelfshare.plans import accounts, admission, approx, archive, batch, catalo
 from shelfshare.sources import convert, snapshot
 from shelfshare.streaming import requests as streams
 from shelfshare.sources.schemas import SCHEMAS
-from shelfshare.sources.store import MARKER, checkpointed, exists, run_dir, write_snapshot, write_table
+from shelfshare.sources.store import MARKER, checkpointed, concurrently, exists, run_dir, write_snapshot, write_table
 from shelfshare.sources.tables import Tables
 
 
@@ -138,6 +139,10 @@ def member_activity_summary(spark: SparkSession, path: str) -> DataFrame:
     return reports.member_activity_summary(_db(spark, path))
 
 
+def monthly_category_report(spark: SparkSession, path: str) -> DataFrame:
+    return reports.monthly_category_report(_db(spark, path))
+
+
 def rating_distribution(spark: SparkSession, path: str) -> DataFrame:
     return reports.rating_distribution(_db(spark, path))
 
@@ -286,6 +291,24 @@ def load_with_defaults(spark: SparkSession, partial: DataFrame, table: str) -> D
     return convert.apply_defaults(partial, table, AS_OF)
 
 
+def load_partial_records(spark: SparkSession, records: Mapping[str, DataFrame], source: str) -> DataFrame:
+    """Complete and load records of several tables that leave out columns.
+
+    ``records`` has a table of ``fields`` maps for each table name, and
+    ``source`` names the load. Writes each table's rows and its rejected
+    records; returns how often each default was needed.
+    """
+    out = run_dir(spark, "load_partial_records", source)
+
+    def load(table: str) -> DataFrame:
+        rows, rejects = convert.complete_records(records[table], table)
+        write_table(rejects, f"{out}/rejects/{table}.parquet")
+        return convert.default_counts(write_table(rows, f"{out}/loaded/{table}.parquet"), table)
+
+    counts = concurrently([lambda t=t: load(t) for t in records])
+    return write_table(reduce(DataFrame.unionByName, counts).coalesce(1), f"{out}/counts.parquet")
+
+
 # Catalogue maintenance
 
 
@@ -443,6 +466,11 @@ def stream_book_counts(spark: SparkSession, path: str) -> DataFrame:
     return streams.stream_book_counts(_db(spark, path), path, out, ck, _files_per_batch(spark))
 
 
+def stream_wish_alerts(spark: SparkSession, path: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_wish_alerts", path)
+    return streams.stream_wish_alerts(_db(spark, path), path, out, ck, _files_per_batch(spark))
+
+
 def stream_admission(spark: SparkSession, path: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_admission", path)
     return streams.stream_admission(_db(spark, path), path, out, ck, _files_per_batch(spark))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.functions.columns import AS_OF, age_years, display_name, fold_name, half_even_ratio, sorted_join_distinct
@@ -557,3 +558,49 @@ def member_balance_history(db: Mapping[str, DataFrame]) -> DataFrame:
     return running.select(
         "user_id", "day", "donated", "taken", F.col("balance").cast("long"), F.greatest("balance", F.lit(0)).cast("long").alias("points")
     )
+
+
+# Monthly events per category, with the copies left on the shelf after each month.
+MONTHLY_CATEGORY_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM books_on_stock),
+e AS (
+  SELECT registred_at AS happened, id_books, 1 AS donated, 0 AS taken, 0 AS wishes, 0 AS comments, 0 AS ratings FROM l
+  UNION ALL SELECT updated_at, id_books, 0, 1, 0, 0, 0 FROM l WHERE received_by IS NOT NULL
+  UNION ALL SELECT created_at, id_books, 0, 0, 1, 0, 0 FROM (SELECT DISTINCT * FROM users_wishlists)
+  UNION ALL SELECT created_at, id_books, 0, 0, 0, 1, 0 FROM (SELECT DISTINCT * FROM users_comments)
+  UNION ALL SELECT created_at, id_books, 0, 0, 0, 0, 1 FROM (SELECT DISTINCT * FROM books_rating)),
+c AS (SELECT DISTINCT id_books, id_categories FROM books_categories WHERE id_categories IN (SELECT id FROM categories)),
+m AS (SELECT CAST(DATE_TRUNC('month', happened) AS DATE) AS month, id_categories, SUM(donated) AS donated, SUM(taken) AS taken,
+             SUM(wishes) AS wishes, SUM(comments) AS comments, SUM(ratings) AS ratings
+      FROM e LEFT JOIN c ON c.id_books = e.id_books GROUP BY 1, 2)
+SELECT month, id_categories, donated::BIGINT AS donated, taken::BIGINT AS taken,
+       SUM(donated - taken) OVER (PARTITION BY id_categories ORDER BY month)::BIGINT AS on_shelf,
+       wishes::BIGINT AS wishes, comments::BIGINT AS comments, ratings::BIGINT AS ratings
+FROM m
+"""
+
+
+def monthly_category_report(db: Mapping[str, DataFrame]) -> DataFrame:
+    """What happened to each category's titles month by month, and the copies left on the shelf.
+
+    An event counts under every existing category of its title, or under NULL
+    if there is none. ``on_shelf`` carries over months without events. Events
+    are counted per title and month before they meet the categories, so a
+    title in several categories multiplies counts, not events.
+    """
+    kinds = ("donated", "taken", "wishes", "comments", "ratings")
+    copies = metrics.ledger(db, "id_books", "registred_at", "updated_at", "received_by")
+    times = {
+        "donated": copies.select("id_books", F.col("registred_at").alias("at")),
+        "taken": copies.where("received_by IS NOT NULL").select("id_books", F.col("updated_at").alias("at")),
+        "wishes": db["users_wishlists"].distinct().select("id_books", F.col("created_at").alias("at")),
+        "comments": db["users_comments"].distinct().select("id_books", F.col("created_at").alias("at")),
+        "ratings": db["books_rating"].distinct().select("id_books", F.col("created_at").alias("at")),
+    }
+    events = reduce(DataFrame.unionByName, [t.withColumn("kind", F.lit(k)) for k, t in times.items()])
+    monthly = events.groupBy("id_books", F.trunc("at", "month").alias("month")).agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    links = db["books_categories"].join(db["categories"].select(F.col("id").alias("id_categories")), "id_categories", "left_semi").distinct()
+    totals = monthly.join(links, "id_books", "left").groupBy("month", "id_categories").agg(*[F.sum(k).cast("long").alias(k) for k in kinds])
+    so_far = Window.partitionBy("id_categories").orderBy("month")
+    shelf = F.sum(F.col("donated") - F.col("taken")).over(so_far).cast("long")
+    return totals.select("month", "id_categories", "donated", "taken", shelf.alias("on_shelf"), "wishes", "comments", "ratings")

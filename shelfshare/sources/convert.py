@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfshare.functions.columns import AS_OF, ntz
-from shelfshare.sources.schemas import DEFAULTS, SCHEMAS
+from shelfshare.sources.schemas import DEFAULTS, NOT_NULL, SCHEMAS
 
 # These default to the load time.
 AUDIT_COLUMNS = ("created_at", "updated_at", "registred_at")
@@ -83,3 +83,52 @@ def apply_defaults(
         else:
             cols.append(_default(table, f.name, f.dataType, as_of).alias(f.name))
     return df.select(*cols)
+
+
+def defaulted_columns(table: str) -> list[str]:
+    """The columns of a table that have a declared default or take the load time."""
+    return [f.name for f in SCHEMAS[table].fields if f.name in DEFAULTS.get(table, {}) or f.name in AUDIT_COLUMNS]
+
+
+def json_records(lines: DataFrame, column: str = "value") -> DataFrame:
+    """JSON documents, one per row, as records for ``complete_records``."""
+    return lines.select(F.from_json(column, "map<string, string>").alias("fields"))
+
+
+def complete_records(records: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``table`` from records that may each leave out other columns.
+
+    ``fields`` maps column names to text. A column that a record does not name
+    takes its declared default, the load time or NULL; one that it gives as
+    NULL stays NULL. Returns the typed rows, with ``_absent`` listing the columns
+    each record left out, and the rejects: ``fields`` and the ``reason`` for
+    records that are NULL, lack a required column without a default, or hold
+    text that does not convert.
+    """
+    schema = SCHEMAS[table]
+    given = lambda name: F.coalesce(F.map_contains_key("fields", name), F.lit(False))
+    required = [c for c in NOT_NULL.get(table, ()) if c not in defaulted_columns(table)]
+    parsed = records.select("fields", *[F.col("fields")[f.name].alias(f"_raw_{f.name}") for f in schema.fields])
+    values = {f.name: parse_column(f"_raw_{f.name}", f.dataType) for f in schema.fields}
+    problems = [F.when(F.col("fields").isNull(), F.lit("no record"))]
+    problems += [F.when(~given(c), F.lit(f"{c} is missing")) for c in required]
+    problems += [F.when(F.col(f"_raw_{c}").isNotNull() & v.isNull(), F.lit(f"{c} does not convert")) for c, v in values.items()]
+    parsed = parsed.withColumn("reason", F.coalesce(*problems))
+    absent = F.filter(F.array(*[F.when(~given(f.name), F.lit(f.name)) for f in schema.fields]), lambda c: c.isNotNull())
+    cells = [F.when(given(f.name), values[f.name]).otherwise(_default(table, f.name, f.dataType, as_of)).alias(f.name) for f in schema.fields]
+    return parsed.where("reason IS NULL").select(*cells, absent.alias("_absent")), parsed.where("reason IS NOT NULL").select("fields", "reason")
+
+
+def default_counts(rows: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per column with a default: rows that left it out, that hold its default, and that hold NULL."""
+    kinds = {f.name: f.dataType for f in SCHEMAS[table].fields}
+    counts = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count_if(F.array_contains("_absent", c)).alias("filled"),
+            F.count_if(F.col(c) == _default(table, c, kinds[c], as_of)).alias("defaults"),
+            F.count_if(F.col(c).isNull()).alias("nulls"),
+        )
+        for c in defaulted_columns(table)
+    ]
+    return rows.agg(F.array(*counts).alias("c")).select(F.lit(table).alias("table_name"), F.explode("c").alias("c")).select("table_name", "c.*")
