@@ -22,7 +22,7 @@ from shelfshare.operators import integrity
 from shelfshare.functions.columns import AS_OF
 from shelfshare.operators.update import update_rows
 from shelfshare.plans import accounts, admission, approx, archive, batch, catalog, learning, counters, donations, maintenance, merges, metrics, reports, requests, sql_surface, views, walk, wishes
-from shelfshare.sources import convert, snapshot
+from shelfshare.sources import convert, ledger_table, snapshot
 from shelfshare.streaming import requests as streams
 from shelfshare.sources.schemas import SCHEMAS
 from shelfshare.sources.store import MARKER, checkpointed, concurrently, exists, run_dir, write_snapshot, write_table
@@ -429,6 +429,17 @@ def archive_ledger(spark: SparkSession, path: str, before: dt.datetime = ARCHIVE
     return write_snapshot(tables, run_dir(spark, "archive_ledger", path, before), {archive.REMAINING: ("id",)})[archive.CARRIED]
 
 
+def merge_into_ledger_table(spark: SparkSession, name: str, changes: DataFrame, source: str) -> DataFrame:
+    """Merge a change file into the ledger table ``name``; ``copy_id, change`` for every copy in it.
+
+    ``source`` names the file.
+    """
+    kinds = ledger_table.change_kinds(spark, name, changes).withColumnRenamed("id", "copy_id")
+    done = write_table(kinds, run_dir(spark, "merge_into_ledger_table", name, source) + "/changes.parquet")
+    ledger_table.merge(spark, name, changes)
+    return done
+
+
 # Streams over the request feed: each runs until the available input is consumed.
 
 
