@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts, and places as kind:start:stop."""
-    found = secret_ledger.report(read(spark, folder, "documents"), secret_ledger.new_ledger(spark))
+    found = secret_ledger.report(read(spark, folder, "documents"), secret_ledger.session_ledger(spark))
     return found.withColumn("base_sha256", F.sha2("base_spans", 256)).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_private_key", "n_web_token")
 
 

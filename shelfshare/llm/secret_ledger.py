@@ -86,6 +86,9 @@ def _matches(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     placed = rows.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("length"))
     return placed.where("confirm is null or hit rlike confirm").select("blob", "kind", "version", "start", "stop")
 
+# Session setting: a shared folder that keeps what was scanned for later runs.
+LEDGER_CONF = "spark.shelfshare.secretLedger"
+
 
 class Ledger:
     """Findings and scanned (text, rule version) pairs under one folder.
@@ -182,3 +185,13 @@ def redacted(docs: DataFrame, ledger: Ledger, rules: tuple[Rule, ...] = RULES) -
 def new_ledger(spark) -> Ledger:
     """An empty ledger in the session's shared folder."""
     return Ledger(spark, fresh_path(spark, "secret-ledger"))
+
+
+def session_ledger(spark) -> Ledger:
+    """The lasting ledger in the folder that ``spark.shelfshare.secretLedger`` names, else an empty one.
+
+    With a lasting ledger, each run scans only texts that no earlier run has
+    seen, or has seen with older rules only.
+    """
+    path = spark.conf.get(LEDGER_CONF, None)
+    return Ledger(spark, path) if path else new_ledger(spark)

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfshare.llm import secret_ledger
+from shelfshare.llm import jobs, secret_ledger
 from shelfshare.llm.secret_ledger import Ledger, Rule
 
 # Made-up credentials.
@@ -86,3 +87,23 @@ def test_secrets_are_cut_out(spark, tmp_path, monkeypatch, few):
     assert rows[5].text == "[secret] 字字 [secret]'"
     assert [rows[i].text for i in (2, 3, 6)] == [None, "", "nothing here"]
     assert secret_ledger.redacted(docs.limit(0), Ledger(spark, str(tmp_path / "other"))).count() == 0
+
+
+def test_a_lasting_ledger_scans_only_new_texts(spark, tmp_path):
+    # Made-up credentials.
+    folder = str(tmp_path / "corpus")
+    put = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    texts = ["password = abcdefghijkl1", "nothing", "nothing"]
+    scanned = lambda: sorted(r.n for r in secret_ledger.session_ledger(spark).scanned().groupBy("blob").agg(F.count("*").alias("n")).collect())
+    spark.conf.set(secret_ledger.LEDGER_CONF, str(tmp_path / "ledger"))
+    try:
+        put(texts)
+        first = {r.doc_id: tuple(r) for r in jobs.document_secrets(spark, folder).collect()}
+        assert scanned() == [1, 1]
+        put([*texts, "token: mnopqrstuvwx2"])
+        second = {r.doc_id: tuple(r) for r in jobs.document_secrets(spark, folder).collect()}
+        assert scanned() == [1, 1, 1]
+    finally:
+        spark.conf.unset(secret_ledger.LEDGER_CONF)
+    assert first == {i: second[i] for i in first}
+    assert [second[i][1] for i in range(4)] == [1, 0, 0, 1]
