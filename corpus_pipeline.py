@@ -29,7 +29,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets inside the texts; every document stays."""
-    return secret_ledger.redacted(docs, secret_ledger.new_ledger(spark))
+    return secret_ledger.redacted(docs, secret_ledger.session_ledger(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
