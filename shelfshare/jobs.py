@@ -25,7 +25,7 @@ from shelfshare.plans import accounts, admission, approx, archive, batch, catalo
 from shelfshare.sources import convert, ledger_table, snapshot
 from shelfshare.streaming import requests as streams
 from shelfshare.sources.schemas import SCHEMAS
-from shelfshare.sources.store import MARKER, checkpointed, concurrently, exists, run_dir, write_snapshot, write_table
+from shelfshare.sources.store import MARKER, checkpointed, concurrently, run_dir, write_snapshot, write_table
 from shelfshare.sources.tables import Tables
 
 
@@ -423,9 +423,7 @@ def archive_ledger(spark: SparkSession, path: str, before: dt.datetime = ARCHIVE
     stops halfway changes nothing and can be run again. When ``path`` is itself
     such a snapshot, its carried sums are added to the new ones. Returns them.
     """
-    carried = f"{path}/{archive.CARRIED}.parquet"
-    earlier = spark.read.parquet(carried) if exists(spark, carried) else None
-    tables = archive.archive_ledger(_db(spark, path), before, earlier)
+    tables = archive.archive_ledger(_db(spark, path), before, archive.earlier_sums(spark, path))
     return write_snapshot(tables, run_dir(spark, "archive_ledger", path, before), {archive.REMAINING: ("id",)})[archive.CARRIED]
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.functions.columns import ntz
 from shelfshare.plans import metrics
+from shelfshare.sources.store import exists
 
 # The tables that an archived ledger consists of.
 REMAINING, ARCHIVED, CARRIED = "books_on_stock", "archived_copies", "carried_balances"
@@ -24,6 +25,12 @@ SELECT user_id, SUM(d)::BIGINT AS donated, SUM(t)::BIGINT AS taken FROM m WHERE
 """
 
 
+def earlier_sums(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The sums that an earlier archive left beside the ledger in ``folder``, if any."""
+    path = f"{folder}/{CARRIED}.parquet"
+    return spark.read.parquet(path) if exists(spark, path) else None
+
+
 def archive_ledger(db: Mapping[str, DataFrame], before: dt.datetime, carried: DataFrame | None = None) -> dict[str, DataFrame]:
     """Split the ledger into the copies that may still matter and those done with.
 
