@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LONGEST_WORD = 24
-SEED_WEIGHT = 50  # times that each seed word counts as seen in the word model
+BLOCK = 64  # letters of a name that are cut into pieces at a time
+SEED_SHARE = 0.001  # of all words counted, how often each seed word counts as seen besides
 # Words that make a host an example of unwanted sites.
 UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "payday", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
 
@@ -71,14 +72,17 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     """Each distinct ``name`` with its ``words``.
 
     ``counts`` has word and n. Only the pieces of a name that are known words
-    reach the task that cuts it, so the vocabulary may be of any size.
+    reach the task that cuts it, so the vocabulary may be of any size. Pieces
+    carry a digest of their name, so they grow with its length and no faster.
     """
     total = counts.agg(F.sum("n")).first()[0] or 1
-    length = F.length("name")
-    starts = names.select("name").distinct().withColumn("start", F.explode(F.sequence(F.lit(1), length)))
-    pieces = starts.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), length - F.col("start") + 1))))
-    pieces = pieces.select("name", F.substring("name", F.col("start"), F.col("size")).alias("word"))
-    known = pieces.distinct().join(counts, "word", "left").groupBy("name").agg(F.map_from_entries(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n")))).alias("parts"))
+    names = names.select("name").distinct().withColumn("id", F.unhex(F.md5("name")))
+    block = F.transform(F.sequence(F.lit(1), F.length("name"), F.lit(BLOCK)), lambda at: F.substring("name", at, F.lit(BLOCK + LONGEST_WORD - 1)))
+    starts = names.select("id", F.explode(block).alias("block")).withColumn("start", F.explode(F.sequence(F.lit(1), F.least(F.lit(BLOCK), F.length("block")))))
+    size = F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("block") - F.col("start") + 1))
+    pieces = starts.withColumn("size", F.explode(size)).select("id", F.substring("block", F.col("start"), F.col("size")).alias("word"))
+    parts = pieces.distinct().join(counts, "word").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("parts"))
+    known = names.join(parts, "id", "left").withColumn("parts", F.coalesce("parts", F.create_map().cast(parts.schema["parts"].dataType)))
 
     @F.pandas_udf("array<string>")
     def viterbi(name: pd.Series, parts: pd.Series) -> pd.Series:
@@ -90,7 +94,8 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
 def judged(pages: DataFrame, rules: tuple[Rule, ...] = ()) -> DataFrame:
     """Every page's page_id, host, path, rule, verdict and ``odds`` of being unwanted.
 
-    The word model counts the words of all page titles and the seed words.
+    The word model counts the words of all page titles, and gives each seed
+    word a fixed share of them besides, so a name is cut alike at every size.
     Hosts that contain an UNWANTED word are the examples to block, all others
     those to allow; naive Bayes then weighs every word of host and path, so
     words that keep such company count as well. ``odds`` is the logarithm; a
@@ -98,8 +103,10 @@ def judged(pages: DataFrame, rules: tuple[Rule, ...] = ()) -> DataFrame:
     """
     located = pages.select("page_id", host(pages["url"]).alias("host"), path(pages["url"]).alias("path"), F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1).alias("title"))
     words = located.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}{1,%d}" % LONGEST_WORD), F.lit(0))).alias("word"))
-    seeds = pages.sparkSession.createDataFrame([(w, SEED_WEIGHT) for w in UNWANTED], "word string, n long")
-    counts = words.groupBy("word").agg(F.count("*").alias("n")).union(seeds).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    often = max(1, round(SEED_SHARE * (counts.agg(F.sum("n")).first()[0] or 0)))
+    seeds = pages.sparkSession.createDataFrame([(w, often) for w in UNWANTED], "word string, n long")
+    counts = counts.union(seeds).groupBy("word").agg(F.sum("n").alias("n"))
 
     sites = located.groupBy("host", "path").agg(F.count("*").alias("pages"))
     named = lambda c, place: F.transform(F.regexp_extract_all(F.lower(c), F.lit(r"\p{L}+"), F.lit(0)), lambda n: F.struct(F.lit(place).alias("place"), n.alias("name")))

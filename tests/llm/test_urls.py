@@ -1,5 +1,9 @@
 """URL rules, and verdicts from the words in a URL."""
 
+import math
+import random
+from itertools import combinations
+
 from shelfshare.llm import urls
 from shelfshare.llm.urls import Rule
 
@@ -23,3 +27,32 @@ def test_rules_and_words(spark):
 
 def test_names_are_cut_into_words():
     assert urls._cut("greengardentools", {"green": 5, "garden": 4, "tools": 3, "gar": 1, "den": 1, "to": 9}, 100) == ["green", "garden", "tools"]
+
+
+def test_cuts_are_the_best_of_all(spark):
+    # Made-up words of few letters, so that most names can be cut in several ways.
+    rnd = random.Random(4)
+    word = lambda low, high: "".join(rnd.choice("ab") for _ in range(rnd.randint(low, high)))
+    counts = {word(1, 4): rnd.randint(1, 50) for _ in range(12)}
+    names, total = sorted({word(1, 10) for _ in range(60)}), sum(counts.values())
+
+    def cost(words):
+        return sum(math.log(total / counts[w]) if w in counts else math.log(total) + 4.0 * len(w) for w in words)
+
+    def cuts(name):
+        for n in range(len(name)):
+            for at in combinations(range(1, len(name)), n):
+                yield [name[a:b] for a, b in zip((0, *at), (*at, len(name)))]
+
+    table = spark.createDataFrame(list(counts.items()), "word string, n long")
+    got = {r.name: r.words for r in urls.segmented(spark.createDataFrame([(n,) for n in names], "name string"), table).collect()}
+    assert sorted(got) == names
+    for name, words in got.items():
+        assert "".join(words) == name and math.isclose(cost(words), min(map(cost, cuts(name))))
+
+
+def test_a_very_long_name(spark):
+    name = "greentools" * 10_000 + "q"
+    words = spark.createDataFrame([("green", 5), ("tools", 5)], "word string, n long")
+    got = urls.segmented(spark.createDataFrame([(name,), (name,)], "name string"), words).collect()
+    assert [r.words for r in got] == [["green", "tools"] * 10_000 + ["q"]]
