@@ -3,11 +3,15 @@ Python evaluation or windows without partitioning, and pruned ledger scans."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfshare import jobs
+from shelfshare.plans import requests
+from shelfshare.sources.schemas import SCHEMAS, TABLES
 
 from .conftest import data_dir
 
@@ -25,6 +29,14 @@ READ_ONLY = [
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
 
+T0 = dt.datetime(2021, 3, 1)
+
+
+def with_ids(table, ids):
+    """Rows of ``table`` with these ids and nothing else."""
+    return ids.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "id" else F.col("id") for f in table.schema])
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -49,3 +61,23 @@ def test_ledger_scans_read_only_needed_columns(spark, job, columns):
     for schema in scans:
         read = {field.split(":")[0] for field in schema.split(",")}
         assert read <= columns
+
+
+def test_a_busy_members_requests_are_checked_in_several_tasks(spark):
+    # Made-up requests: nearly all are donations of member 1, and so name no copy.
+    log = [(i, i, T0, "donate", 1 if i % 20 else i, None, i % 500) for i in range(1, 40_001)]
+    db = {n: spark.createDataFrame([], SCHEMAS[n]) for n in TABLES}
+    db["exchange_requests"] = spark.createDataFrame(log, SCHEMAS["exchange_requests"]).repartition(8)
+    db["users"] = with_ids(db["users"], spark.range(1, 40_001))
+    db["books"] = with_ids(db["books"], spark.range(1, 500))
+    small = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "16k", "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    for name, value in small.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        checked = requests.checked_requests(db)
+        reasons = {r.request_id: r.reason for r in checked.collect()}
+        assert "skew=true" in plan_of(checked)
+    finally:
+        for name in small:
+            spark.conf.unset(f"spark.sql.{name}")
+    assert reasons == {i: None if i % 500 else "unknown_title" for i in range(1, 40_001)}
