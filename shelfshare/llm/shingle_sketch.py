@@ -28,6 +28,7 @@ from shelfshare.llm.storage import materialised
 PLACES = 128  # of a sketch; a power of two, at most 128
 BAND = 4  # places in a band: texts of similarity 0.8 share none of the 32 bands once in 20 million times
 BLOCK_ROWS = 1024  # texts of a group that are compared in one piece, about
+MOST_BITS = 1 << 28  # of the bitmap that marks candidates
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio
 
 
@@ -114,6 +115,20 @@ def linked_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return spanning_links(np.concatenate(a), np.concatenate(b))
 
 
+def _likely(docs: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """The rows of ``docs`` whose ``node`` is among ``count`` ``nodes``, and about a sixteenth of the others.
+
+    The nodes are marked in a bitmap of two bytes each, which every task gets,
+    so that most other rows are left out before the rest is shuffled.
+    """
+    place = F.pmod(F.xxhash64(F.col("node").cast("long")), F.lit(min(max(16 * count, 1 << 15), MOST_BITS))) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = nodes.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1
+    return docs.join(F.broadcast(marks), (bucket == F.col("bucket")) & marked, "left_semi")
+
+
 def _links(candidates: DataFrame, docs: DataFrame, width: int, percent: int, block_rows: int) -> DataFrame:
     """Links between texts of the same candidate group, compared on full sets.
 
@@ -121,14 +136,15 @@ def _links(candidates: DataFrame, docs: DataFrame, width: int, percent: int, blo
     pair of blocks is compared in a task of its own.
     """
     sizes = candidates.groupBy("root").agg(F.count("*").alias("size"))
-    packs = F.lit(-(-candidates.count() // block_rows) or 1)
+    count = candidates.count()
+    packs = F.lit(-(-count // block_rows) or 1)
     split = F.ceil(F.col("size") / block_rows).cast("int")
     placed = candidates.join(sizes, "root").select("node", "root", split.alias("blocks"))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     pairs = F.expr("transform(filter(sequence(0, blocks - 1), o -> o != block), o -> struct(least(o, block) as low, greatest(o, block) as high))")
     placed = placed.withColumn("block", block).withColumn("pair", F.explode(F.when(F.col("blocks") == 1, F.expr("array(struct(0 as low, 0 as high))")).otherwise(pairs)))
     placed = placed.withColumn("pack", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), packs)).otherwise(F.col("root")))
-    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
+    texts = _likely(docs.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text")), candidates, count)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []

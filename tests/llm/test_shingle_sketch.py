@@ -72,3 +72,11 @@ def test_sketches_fill_and_estimate_similarity():
             items = rng.integers(0, 2**63, size, dtype=np.uint64)
             agree.append((shingle_sketch.sketch(items) == shingle_sketch.sketch(items[: size * 4 // 5])).mean())
         assert abs(np.mean(agree) - 0.8) < 0.02
+
+
+def test_most_texts_that_are_no_candidates_are_left_out_early(spark):
+    docs = spark.range(-500, 50_000).withColumnRenamed("id", "node")
+    nodes = docs.where("node % 5 = 0")
+    left = shingle_sketch._likely(docs, nodes, nodes.count())
+    assert left.where("node % 5 = 0").count() == nodes.count()
+    assert left.count() < 1.4 * nodes.count()
